@@ -5,19 +5,20 @@ own names. The tests run them in DuckDB and compare with the Spark jobs.
 """
 
 # Current panel rows: strict dates, cities 0-17, the latest delivery per store, product and
-# date, NaN read as null.
+# date, NaN read as null. NaN is recognised by its text form: DuckDB's comparisons and
+# isnan() miss NaN values read straight from Parquet.
 CURRENT_PANEL_CTE = """
 current_rows AS (
   SELECT city_id, store_id, product_id, d AS dt,
-         CASE WHEN isnan(sale_amount) THEN NULL ELSE sale_amount END AS sale_amount,
-         list_transform(hours_sale, lambda x: CASE WHEN isnan(x) THEN NULL ELSE x END) AS hours_sale,
+         CASE WHEN lower(CAST(sale_amount AS VARCHAR)) = 'nan' THEN NULL ELSE sale_amount END AS sale_amount,
+         list_transform(hours_sale, lambda x: CASE WHEN lower(CAST(x AS VARCHAR)) = 'nan' THEN NULL ELSE x END) AS hours_sale,
          stock_hour6_22_cnt, hours_stock_status,
-         CASE WHEN isnan(discount) THEN NULL ELSE discount END AS discount,
+         CASE WHEN lower(CAST(discount AS VARCHAR)) = 'nan' THEN NULL ELSE discount END AS discount,
          holiday_flag, activity_flag,
-         CASE WHEN isnan(precpt) THEN NULL ELSE precpt END AS precpt,
-         CASE WHEN isnan(avg_temperature) THEN NULL ELSE avg_temperature END AS avg_temperature,
-         CASE WHEN isnan(avg_humidity) THEN NULL ELSE avg_humidity END AS avg_humidity,
-         CASE WHEN isnan(avg_wind_level) THEN NULL ELSE avg_wind_level END AS avg_wind_level
+         CASE WHEN lower(CAST(precpt AS VARCHAR)) = 'nan' THEN NULL ELSE precpt END AS precpt,
+         CASE WHEN lower(CAST(avg_temperature AS VARCHAR)) = 'nan' THEN NULL ELSE avg_temperature END AS avg_temperature,
+         CASE WHEN lower(CAST(avg_humidity AS VARCHAR)) = 'nan' THEN NULL ELSE avg_humidity END AS avg_humidity,
+         CASE WHEN lower(CAST(avg_wind_level AS VARCHAR)) = 'nan' THEN NULL ELSE avg_wind_level END AS avg_wind_level
   FROM (
     SELECT *, CAST(try_strptime(dt, '%Y-%m-%d') AS DATE) AS d
     FROM store_panel
@@ -27,12 +28,20 @@ current_rows AS (
   QUALIFY row_number() OVER (PARTITION BY store_id, product_id, d ORDER BY ingested_at DESC) = 1
 )"""
 
+# One aggregate per hour (DuckDB cannot aggregate inside a list comprehension): element h
+# sums, or averages, only rows whose array has all 24 elements.
+HOURLY_SALES_LIST = "[" + ", ".join(
+    f"coalesce(sum(CASE WHEN len(hours_sale) = 24 THEN hours_sale[{h + 1}] END), 0.0)"
+    for h in range(24)) + "]"
+HOURLY_STOCKOUT_LIST = "[" + ", ".join(
+    f"avg(CASE WHEN len(hours_stock_status) = 24 THEN CAST(hours_stock_status[{h + 1}] AS DOUBLE) END)"
+    for h in range(24)) + "]"
+
 SALES_FACTS_SQL = "WITH" + CURRENT_PANEL_CTE + """
 SELECT city_id, dt, sum(sale_amount) AS total_sales, count(DISTINCT store_id) AS store_count,
        count(*) AS product_count, count(*) FILTER (WHERE sale_amount > 0) AS active_product_count,
        sum(sale_amount) / count(*) AS avg_sales_per_product,
-       [coalesce(sum(CASE WHEN len(hours_sale) = 24 THEN hours_sale[h + 1] END), 0.0)
-        FOR h IN range(24)] AS hourly_sales
+       """ + HOURLY_SALES_LIST + """ AS hourly_sales
 FROM current_rows GROUP BY city_id, dt
 """
 
@@ -44,8 +53,7 @@ SELECT city_id, dt, avg(stock_hour6_22_cnt) AS avg_stockout_hours,
        (count(*) FILTER (WHERE stock_hour6_22_cnt >= 8)) / count(*) AS severe_stockout_product_rate,
        count(*) FILTER (WHERE stock_hour6_22_cnt = 16) AS full_stockout_product_count,
        (count(*) FILTER (WHERE stock_hour6_22_cnt = 16)) / count(*) AS full_stockout_product_rate,
-       [avg(CASE WHEN len(hours_stock_status) = 24 THEN CAST(hours_stock_status[h + 1] AS DOUBLE) END)
-        FOR h IN range(24)] AS hourly_stockout_rate
+       """ + HOURLY_STOCKOUT_LIST + """ AS hourly_stockout_rate
 FROM current_rows GROUP BY city_id, dt
 """
 
