@@ -256,3 +256,17 @@ SELECT city_id, dt, total_sales,
        CASE WHEN s > 0 THEN (total_sales - s) / s * 100 END AS pct_vs_same_weekday
 FROM b
 """
+
+# Every city-day fact column the profile, evidence and investigation queries read.
+FACTS_CTE = CURRENT_PANEL_CTE + """,
+facts AS (
+  SELECT city_id, dt, sum(sale_amount) AS total_sales, count(DISTINCT store_id) AS store_count,
+         count(*) AS product_count,
+         (count(*) FILTER (WHERE stock_hour6_22_cnt > 0)) / count(*) AS stockout_product_rate,
+         avg(discount) AS avg_discount,
+         (count(*) FILTER (WHERE discount < 0.999)) / count(*) AS discounted_product_rate,
+         avg(activity_flag) AS activity_product_rate,
+         avg(precpt) AS precpt, avg(avg_temperature) AS avg_temperature,
+         max(holiday_flag) = 1 AS holiday_flag
+  FROM current_rows GROUP BY city_id, dt
+)"""

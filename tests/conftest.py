@@ -103,7 +103,7 @@ def assert_rows_match(got: list[dict], want: list[dict], keys: list[str], column
                       rel=1e-9, abs_tol=1e-9):
     """Rows match one to one by key, column by column, with a float tolerance."""
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    cols = columns or list(want[0].keys()) if want else []
+    cols = columns or (list(want[0].keys()) if want else [])
 
     def key_of(r):
         return tuple(str(_norm(r[k])) for k in keys)
