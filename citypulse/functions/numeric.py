@@ -6,15 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Added to the half in ``round_half_up`` so that decimal ties survive floating noise.
+TIE_NUDGE = 1e-9
+
+
 def round_half_up(col: Column | str, places: int) -> Column:
-    """Round to ``places`` decimals with ties going up: ``floor(x * 10^n + 0.5) / 10^n``.
+    """Round to ``places`` decimals with ties going up: ``floor(x * 10^n + 0.5 + e) / 10^n``.
 
     One formula in doubles keeps every engine in agreement; built-in ``round`` differs
-    between engines at ties.
+    between engines at ties. ``e`` (1e-9 of the last kept digit) makes a value that is a
+    decimal tie up to summation-order noise round up in every engine.
     """
     scale = float(10 ** places)
     c = F.col(col) if isinstance(col, str) else col
-    return F.floor(c * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    return F.floor(c * F.lit(scale) + F.lit(0.5 + TIE_NUDGE)) / F.lit(scale)
 
 
 def pct_change(actual: Column, base: Column) -> Column:

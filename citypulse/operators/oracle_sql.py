@@ -168,7 +168,7 @@ signals AS (
          CASE WHEN deviation_pct IS NULL THEN 0.0
               ELSE floor((abs_deviation_pct
                           + CASE WHEN signal_strength IN ('strong', 'extreme') THEN 10.0 ELSE 0.0 END
-                          + CASE WHEN in_range THEN 5.0 ELSE 0.0 END) * 10000 + 0.5) / 10000 END
+                          + CASE WHEN in_range THEN 5.0 ELSE 0.0 END) * 10000 + 0.5 + 1e-9) / 10000 END
            AS priority_score,
          'build-0001' AS build_version
   FROM graded
