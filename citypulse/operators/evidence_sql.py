@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the evidence queries return."""
 
-from citypulse.operators.oracle_sql import CURRENT_PANEL_CTE, FACTS_CTE, SIGNALS_CTE
+from citypulse.operators.signals_sql import CURRENT_PANEL_CTE, FACTS_CTE, SIGNALS_CTE
 from citypulse.operators.records_sql import BRIEFS_CTE
 
 # Signals and the fact table in one chain: the facts part of FACTS_CTE follows SIGNALS_CTE,

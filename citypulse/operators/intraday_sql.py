@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the hourly and residual queries return."""
 
-from citypulse.operators.oracle_sql import (CURRENT_PANEL_CTE, DAILY_CTE, HOURLY_SALES_LIST,
+from citypulse.operators.signals_sql import (CURRENT_PANEL_CTE, DAILY_CTE, HOURLY_SALES_LIST,
                                             HOURLY_STOCKOUT_LIST)
 
 HOURLY_CTE = CURRENT_PANEL_CTE + """,

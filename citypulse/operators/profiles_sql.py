@@ -4,7 +4,7 @@ Each constant is a complete query over the stored tables registered as views und
 own names; the tests run them in DuckDB and compare with the Spark jobs.
 """
 
-from citypulse.operators.oracle_sql import DAILY_CTE, FACTS_CTE, HOLIDAY_DAYS_CTE, SIGNALS_CTE
+from citypulse.operators.signals_sql import DAILY_CTE, FACTS_CTE, HOLIDAY_DAYS_CTE, SIGNALS_CTE
 
 FLEET_SUMMARY_SQL = "WITH" + DAILY_CTE + """
 SELECT count(DISTINCT city_id) AS city_count, count(DISTINCT dt) AS day_count,

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the table-writing jobs leave behind."""
 
-from citypulse.operators.oracle_sql import CURRENT_PANEL_CTE, GOALS_CTE
+from citypulse.operators.signals_sql import CURRENT_PANEL_CTE, GOALS_CTE
 
 BUILD_CITY_DAY_FACTS_SQL = "WITH" + GOALS_CTE + """,
 s AS (

@@ -34,7 +34,7 @@ def test_matches_reference_sql(spark, request, folder, job, sql, keys):
 def test_approx_quantiles_within_rank_error(spark, sf_small):
     """Each approximate quantile's rank lies within 1% of the count of the exact rank."""
     got = {r["city_id"]: r for r in spark_rows(jobs.approx_store_sales_quantiles(spark, sf_small))}
-    from citypulse.operators.oracle_sql import CURRENT_PANEL_CTE
+    from citypulse.operators.signals_sql import CURRENT_PANEL_CTE
     sql = "WITH" + CURRENT_PANEL_CTE + """
     SELECT city_id, list(s ORDER BY s) AS v FROM (
       SELECT city_id, store_id, dt, sum(sale_amount) AS s FROM current_rows GROUP BY 1, 2, 3)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from citypulse.operators import oracle_sql as q
+from citypulse.operators import signals_sql as q
 from citypulse.plans import jobs
 from tests.conftest import assert_rows_match, duck_rows, spark_rows
 
