@@ -66,3 +66,8 @@ def segment_features(spark, base):
 
 def approx_store_sales_quantiles(spark, base):
     return profiles.approx_store_sales_quantiles(load_current_panel(spark, base))
+
+
+def city_segments(spark, base):
+    from citypulse.operators import segments
+    return segments.city_segments(profiles.segment_features(city_day_facts(spark, base)))
