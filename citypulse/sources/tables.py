@@ -75,3 +75,18 @@ def append(root: str, rows: DataFrame) -> None:
     rewritten.
     """
     rows.write.mode("append").parquet(f"{root.rstrip('/')}/data")
+
+
+def upsert_replace(spark: SparkSession, root: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Replace the table's rows that share ``keys`` with ``rows`` and insert the rest.
+
+    Returns the table's new current version.
+    """
+    existing = read_current(spark, root)
+    if existing is None:
+        merged = rows
+    else:
+        kept = existing.join(rows.select(*keys).distinct(), keys, "left_anti")
+        merged = kept.unionByName(rows.select(existing.columns))
+    version = replace_table(spark, root, merged)
+    return spark.read.parquet(version)
