@@ -113,27 +113,28 @@ def audit_one(briefs: DataFrame, name: str) -> DataFrame:
                          F.lit(severity).alias("severity"))
 
 
-def checks_array(briefs: DataFrame) -> DataFrame:
-    """``run_id`` and ``checks``: an array of (name, passed, severity) structs."""
+def checks_array(briefs: DataFrame, keep: tuple[str, ...] = ("run_id",)) -> DataFrame:
+    """The ``keep`` columns and ``checks``: an array of (name, passed, severity) structs."""
     cols = check_columns()
     structs = [F.struct(F.lit(n).alias("name"), cols[n].alias("passed"),
                         F.lit(s).alias("severity")) for n, s in CHECKS]
-    return briefs.select("run_id", F.array(*structs).alias("checks"))
+    return briefs.select(*keep, F.array(*structs).alias("checks"))
 
 
-def audit_score(briefs: DataFrame) -> DataFrame:
+def audit_score(briefs: DataFrame, keep: tuple[str, ...] = ("run_id",)) -> DataFrame:
     """Score from the eight checks, pass flag and sorted names of failed checks.
 
     score = max(0, 100 - 25 per failed high, 10 per failed medium, 5 per failed low) / 100,
-    summed in whole points so the 0.5 boundary is exact.
+    summed in whole points so the 0.5 boundary is exact. ``keep`` columns are carried
+    through unchanged.
     """
     failed = F.filter(F.col("checks"), lambda c: ~c["passed"])
     points = F.aggregate(failed, F.lit(0), lambda acc, c: acc + F.when(
         c["severity"] == "high", PENALTY_POINTS["high"]).when(
         c["severity"] == "medium", PENALTY_POINTS["medium"]).otherwise(PENALTY_POINTS["low"]))
     score = F.greatest(F.lit(0), F.lit(100) - points).cast("double") / F.lit(100.0)
-    return (checks_array(briefs)
-            .select("run_id", score.alias("score"),
+    return (checks_array(briefs, keep)
+            .select(*keep, score.alias("score"),
                     F.array_sort(F.transform(failed, lambda c: c["name"])).alias("failed_checks"))
-            .select("run_id", "score", (F.col("score") >= PASS_SCORE).alias("passed"),
+            .select(*keep, "score", (F.col("score") >= PASS_SCORE).alias("passed"),
                     "failed_checks"))

@@ -94,9 +94,10 @@ def ranked_findings(facts: DataFrame, signals: DataFrame,
     """Triggered city-days with ``findings``: the ranked array of driver structs."""
     shifts = driver_shifts(facts, window)
     days = triggered_keys(signals).select("city_id", "dt", "signal_label", "deviation_pct",
-                                          "priority_score")
+                                          "priority_score", "signal_strength", "goal_method")
     return (days.join(shifts, ["city_id", "dt"], "left")
             .select("city_id", "dt", "signal_label", "deviation_pct", "priority_score",
+                    "signal_strength", "goal_method",
                     _rank_findings(F.col("deviation_pct")).alias("findings")))
 
 

@@ -51,7 +51,7 @@ def bullets(markdown: Column) -> Column:
 
 def bullet_value(pairs: Column, key: str) -> Column:
     """Value of the first bullet named ``key``, null if there is none."""
-    return F.element_at(F.filter(pairs, lambda p: p["key"] == key), 1)["value"]
+    return F.try_element_at(F.filter(pairs, lambda p: p["key"] == key), F.lit(1))["value"]
 
 
 def extract_fields(current: DataFrame) -> DataFrame:
@@ -87,11 +87,11 @@ def split_sections(current: DataFrame) -> DataFrame:
         s.alias("start"),
         F.coalesce(F.try_element_at(starts, k + 2), F.size(lines) + 1).alias("stop")))
     sections = F.transform(bounds, lambda b: F.struct(
-        strip_ws(F.substring(F.element_at(lines, b["start"]), 4, 1 << 30)).alias("heading"),
+        strip_ws(F.substring(F.try_element_at(lines, b["start"]), 4, 1 << 30)).alias("heading"),
         strip_ws(F.array_join(F.slice(lines, b["start"] + 1,
                                       F.greatest(b["stop"] - b["start"] - 1, F.lit(0))), "\n"))
         .alias("body")))
-    first = F.element_at(lines, 1)
+    first = F.try_element_at(lines, F.lit(1))
     city = F.regexp_extract(first, TITLE_PATTERN, 1)
     day = F.regexp_extract(first, TITLE_PATTERN, 2)
     return (current.select(

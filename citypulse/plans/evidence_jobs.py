@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from citypulse.operators import audits, baselines, calendar, evidence, facts, history
-from citypulse.plans.jobs import city_day_facts, signal_table
+from citypulse.plans.jobs import city_day_facts, signal_table, stored_facts
 from citypulse.sources.records import current_outcomes, read_table
 
 
 def _findings(spark, base, fact_rows=None, signals=None):
     fact_rows = fact_rows if fact_rows is not None else city_day_facts(spark, base)
-    signals = signals if signals is not None else signal_table(spark, base)
+    signals = signals if signals is not None else signal_table(spark, base, fact_rows=fact_rows)
     return evidence.ranked_findings(fact_rows, signals)
 
 
@@ -25,7 +25,7 @@ def driver_findings(spark, base):
 
 
 def evidence_gaps(spark, base):
-    fact_rows = city_day_facts(spark, base)
+    fact_rows = stored_facts(spark, base)
     return _gaps(spark, base, fact_rows, _findings(spark, base, fact_rows)).drop("agreeing_count")
 
 
@@ -35,13 +35,13 @@ def relevant_domains(spark, base):
 
 
 def evidence_bundle(spark, base):
-    fact_rows = city_day_facts(spark, base)
+    fact_rows = stored_facts(spark, base)
     cal = calendar.calendar_facts(fact_rows, read_table(spark, base, "holiday_ranges"))
-    return evidence.evidence_bundle(fact_rows, cal, signal_table(spark, base))
+    return evidence.evidence_bundle(fact_rows, cal, signal_table(spark, base, fact_rows=fact_rows))
 
 
 def daily_signal_report(spark, base):
-    fact_rows = city_day_facts(spark, base)
+    fact_rows = stored_facts(spark, base)
     findings = _findings(spark, base, fact_rows)
     gaps = _gaps(spark, base, fact_rows, findings)
     current = current_outcomes(read_table(spark, base, "outcomes"))

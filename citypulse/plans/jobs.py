@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from citypulse.operators import baselines, calendar, facts, signals
 from citypulse.sources.panel import load_current_panel, read_panel, table_path
+from citypulse.session import shared_root
 from citypulse.sources.records import read_table
 
 DEFAULT_BUILD_VERSION = "build-0001"
@@ -22,14 +23,28 @@ def city_day_facts(spark: SparkSession, base: str) -> DataFrame:
     return facts.city_day_facts(load_current_panel(spark, base))
 
 
-def goals(spark: SparkSession, base: str) -> DataFrame:
+def stored_facts(spark: SparkSession, base: str) -> DataFrame:
+    """City-day facts computed once and checkpointed to the shared checkpoint folder.
+
+    Jobs that read the facts along several branches (evidence, investigations, grounding)
+    start from this small stored table, so the raw panel is scanned and de-duplicated once
+    per job, and a lost executor re-reads stored rows instead of recomputing the roll-up.
+    """
+    shared_root(spark)
+    return city_day_facts(spark, base).checkpoint(eager=True)
+
+
+def goals(spark: SparkSession, base: str, fact_rows: DataFrame | None = None) -> DataFrame:
     """Daily totals with expected sales."""
-    return baselines.expected_sales(facts.daily_sales(city_day_facts(spark, base)))
+    rows = fact_rows if fact_rows is not None else city_day_facts(spark, base)
+    return baselines.expected_sales(facts.daily_sales(rows))
 
 
 def signal_table(spark: SparkSession, base: str, build_version: str = DEFAULT_BUILD_VERSION,
-                 details: bool = False) -> DataFrame:
-    return signals.build_signals(goals(spark, base), read_table(spark, base, "holiday_ranges"),
+                 details: bool = False, fact_rows: DataFrame | None = None) -> DataFrame:
+    """Signals for every city-day; ``fact_rows`` reuses facts the caller already holds."""
+    return signals.build_signals(goals(spark, base, fact_rows),
+                                 read_table(spark, base, "holiday_ranges"),
                                  build_version, details=details)
 
 
