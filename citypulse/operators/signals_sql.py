@@ -270,3 +270,9 @@ facts AS (
          max(holiday_flag) = 1 AS holiday_flag
   FROM current_rows GROUP BY city_id, dt
 )"""
+
+TRIGGERED_OLDEST_FIRST_SQL = "WITH" + SIGNALS_CTE + """
+SELECT city_id, dt, row_number() OVER (PARTITION BY city_id ORDER BY dt) AS position, signal_label,
+       deviation_pct
+FROM signals WHERE signal_label IN ('drop', 'lift')
+"""

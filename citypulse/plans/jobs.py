@@ -141,3 +141,37 @@ def forecast_signals(spark, base):
 
 def city_timeline(spark, base):
     return signals.city_timeline(signal_table(spark, base))
+
+
+# ---- context lookups ---------------------------------------------------------------------
+
+def inventory_context(spark, base):
+    from citypulse.operators import context
+    return context.inventory_context(city_day_facts(spark, base))
+
+
+def pricing_context(spark, base):
+    from citypulse.operators import context
+    return context.pricing_context(city_day_facts(spark, base))
+
+
+def promotions_context(spark, base):
+    from citypulse.operators import context
+    return context.promotions_context(city_day_facts(spark, base))
+
+
+def calendar_weather_context(spark, base):
+    from citypulse.operators import context
+    rows = city_day_facts(spark, base)
+    cal = calendar.calendar_facts(rows, read_table(spark, base, "holiday_ranges"))
+    return context.calendar_weather_context(cal, rows)
+
+
+def triggered_days(spark, base):
+    from citypulse.operators import context
+    return context.triggered_days(signal_table(spark, base))
+
+
+def grade_signals(spark, base):
+    """Signals with baseline quality, a reason text, weekday, holiday name and first hints."""
+    return signal_table(spark, base, details=True)

@@ -36,3 +36,21 @@ def test_matches_reference_sql(spark, request, folder, job, sql, keys):
     got = spark_rows(job(spark, base))
     want = duck_rows(base, sql)
     assert_rows_match(got, want, keys)
+
+
+def test_triggered_days_oldest_first(spark, sf_small):
+    got = spark_rows(jobs.triggered_days(spark, sf_small))
+    want = duck_rows(sf_small, q.TRIGGERED_OLDEST_FIRST_SQL)
+    assert_rows_match(got, want, ["city_id", "dt"])
+
+
+def test_context_lookups_cover_every_city_day(spark, sf_small):
+    n = jobs.sales_facts(spark, sf_small).count()
+    for job in (jobs.inventory_context, jobs.pricing_context, jobs.promotions_context,
+                jobs.calendar_weather_context, jobs.grade_signals):
+        rows = spark_rows(job(spark, sf_small))
+        assert len(rows) == n
+    graded = spark_rows(jobs.grade_signals(spark, sf_small))
+    quality = {"same_weekday_4w": "strong", "recent_7d": "usable",
+               "insufficient_history": "insufficient"}
+    assert all(r["baseline_quality"] == quality[r["goal_method"]] for r in graded)
