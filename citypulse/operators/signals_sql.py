@@ -189,8 +189,8 @@ FROM signals
 """
 
 SIGNAL_EVIDENCE_SQL = "WITH" + SIGNALS_CTE + """
-SELECT s.city_id, s.dt, s.signal_label, s.deviation_pct, -10.0 AS drop_threshold,
-       25.0 AS lift_threshold
+SELECT s.city_id, s.dt, s.signal_label, s.deviation_pct, CAST(-10.0 AS DOUBLE) AS drop_threshold,
+       CAST(25.0 AS DOUBLE) AS lift_threshold
 FROM signals s WHERE (s.city_id, s.dt) IN (SELECT city_id, dt FROM scenarios)
 """
 
