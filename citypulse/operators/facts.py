@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citypulse.functions.numeric import nan_to_null
 from citypulse.sources.panel import HOURS, WEATHER_COLUMNS, hourly_ok
 
 KEY = ["city_id", "dt"]
@@ -39,19 +40,27 @@ def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def city_day_facts(current: DataFrame) -> DataFrame:
+def city_day_facts(current: DataFrame, scoped: DataFrame | None = None) -> DataFrame:
     """All six fact domains per (city_id, dt) from current panel rows, in one pass.
 
     Rates divide by all rows of the city-day, so a null value counts as not meeting a
-    threshold. Hourly sales add only rows whose array has 24 elements; hourly stockout
-    rates average only such rows and are null when there are none.
+    threshold. Hourly sales add only rows whose array has 24 elements (a NaN hour adds
+    nothing); hourly stockout rates average only such rows and are null when there are none.
+
+    Every aggregate except the store count is decomposable, so it is reduced per task to one
+    row per city-day before the shuffle. The distinct store count is taken separately over
+    the narrow (city_id, dt, store_id) projection and joined back by key: folding it into
+    the same aggregation would make Spark carry every aggregate buffer through an extra
+    shuffle keyed by (city_id, dt, store_id). De-duplication never removes a (city, day,
+    store) combination (a store id belongs to one store), so when the ``scoped`` rows from
+    before de-duplication are given, the store count is read from them and needs no
+    de-duplicated input; partial aggregation then shrinks it before its shuffle.
     """
     sales_ok = hourly_ok(F.col("hours_sale"))
     stock_ok = hourly_ok(F.col("hours_stock_status"))
     n = F.count(F.lit(1))
     aggs = [
         F.sum("sale_amount").alias("total_sales"),
-        F.countDistinct("store_id").alias("store_count"),
         n.alias("product_count"),
         _count_if(F.col("sale_amount") > 0).alias("active_product_count"),
         F.avg("stock_hour6_22_cnt").alias("avg_stockout_hours"),
@@ -71,11 +80,13 @@ def city_day_facts(current: DataFrame) -> DataFrame:
         (F.max("holiday_flag") == 1).alias("holiday_flag"),
     ]
     aggs += [F.avg(c).alias(c) for c in WEATHER_COLUMNS]
-    aggs += [F.coalesce(F.sum(F.when(sales_ok, F.col("hours_sale")[h])), F.lit(0.0))
+    aggs += [F.coalesce(F.sum(F.when(sales_ok, nan_to_null(F.col("hours_sale")[h]))), F.lit(0.0))
              .alias(f"__hs{h:02d}") for h in range(HOURS)]
     aggs += [F.avg(F.when(stock_ok, F.col("hours_stock_status")[h].cast("double")))
              .alias(f"__hr{h:02d}") for h in range(HOURS)]
-    facts = current.groupBy(*KEY).agg(*aggs)
+    stores = ((scoped if scoped is not None else current).select(*KEY, "store_id").distinct()
+              .groupBy(*KEY).agg(F.count(F.lit(1)).alias("store_count")))
+    facts = current.groupBy(*KEY).agg(*aggs).join(stores, KEY)
     rows = F.col("product_count")
     return facts.select(
         *KEY,

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.operators import baselines, calendar, facts, signals
-from citypulse.sources.panel import load_current_panel, read_panel, table_path
+from citypulse.sources.panel import (current_rows, load_current_panel, read_panel, scoped_rows,
+                                     table_path)
 from citypulse.session import shared_root
 from citypulse.sources.records import read_table
 
@@ -20,7 +21,8 @@ DEFAULT_BUILD_VERSION = "build-0001"
 # ---- shared inputs -----------------------------------------------------------------------
 
 def city_day_facts(spark: SparkSession, base: str) -> DataFrame:
-    return facts.city_day_facts(load_current_panel(spark, base))
+    panel = read_panel(spark, table_path(base, "store_panel"))
+    return facts.city_day_facts(current_rows(panel), scoped_rows(panel))
 
 
 def stored_facts(spark: SparkSession, base: str) -> DataFrame:

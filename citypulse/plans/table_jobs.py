@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from citypulse.operators import baselines, calendar, facts, validation
 from citypulse.session import job_folder
 from citypulse.sources import tables
-from citypulse.sources.panel import (DEFAULT_CITIES, current_rows, read_panel, strict_date,
-                                     table_path)
+from citypulse.sources.panel import (DEFAULT_CITIES, current_rows, read_panel, scoped_rows,
+                                     strict_date, table_path)
 from citypulse.sources.records import RECORD_TABLES, read_table
 
 FACT_TABLES = ("sales", "inventory", "pricing", "promotions", "calendar", "weather", "goals")
@@ -54,7 +54,8 @@ def build_city_day_tables(spark: SparkSession, panel_path: str, holidays_path: s
                          panel.filter(strict_date(F.col("dt")).isNull()))
     wide_root = f"{out_root}/city_day_facts"
     wide_version = tables.replace_table(spark, wide_root,
-                                        facts.city_day_facts(current_rows(panel, cities)))
+                                        facts.city_day_facts(current_rows(panel, cities),
+                                                             scoped_rows(panel, cities)))
     wide = spark.read.parquet(wide_version)
     coverage = validation.validate_coverage(wide, expected_days).first().asDict()
     holidays = spark.read.parquet(holidays_path)

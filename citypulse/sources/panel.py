@@ -68,6 +68,15 @@ def hourly_ok(col: Column) -> Column:
     return F.coalesce(F.size(col) == HOURS, F.lit(False))
 
 
+def normalize_scalars(panel: DataFrame) -> DataFrame:
+    """Turn NaN into null in every double column (arrays are left as they are)."""
+    out = panel
+    for name in DOUBLE_COLUMNS:
+        if name in panel.columns:
+            out = out.withColumn(name, nan_to_null(F.col(name)))
+    return out
+
+
 def normalize_missing(panel: DataFrame) -> DataFrame:
     """Turn NaN into null in every double column and every element of ``hours_sale``."""
     out = panel
@@ -79,23 +88,29 @@ def normalize_missing(panel: DataFrame) -> DataFrame:
     return out
 
 
+def scoped_rows(panel: DataFrame, cities=DEFAULT_CITIES) -> DataFrame:
+    """Rows with a strictly parsed ``dt`` (now a DATE) and a city in scope, repeats kept."""
+    cols = [c for c in FACT_INPUT_COLUMNS if c in panel.columns]
+    return (panel.select(*cols)
+            .filter(F.col("city_id").isin(list(cities)))
+            .withColumn("dt", strict_date(F.col("dt")))
+            .filter(F.col("dt").isNotNull()))
+
+
 def current_rows(panel: DataFrame, cities=DEFAULT_CITIES) -> DataFrame:
     """The panel rows that count: strict dates, cities in scope, latest delivery only.
 
     ``dt`` becomes a DATE. For each (store_id, product_id, dt) only the row with the latest
     ``ingested_at`` is kept, so exact repeats and superseded corrections never count twice.
     The ``row_number() == 1`` filter is planned as a partial group limit before the shuffle,
-    so a group of many copies collapses on the map side. NaN is turned into null.
+    so a group of many copies collapses on the map side. NaN in the double columns is turned
+    into null; NaN inside ``hours_sale`` is left to the readers of single hours (see
+    :func:`normalize_missing` for a row-level copy with every NaN replaced).
     """
-    cols = [c for c in FACT_INPUT_COLUMNS if c in panel.columns]
-    scoped = (panel.select(*cols)
-              .filter(F.col("city_id").isin(list(cities)))
-              .withColumn("dt", strict_date(F.col("dt")))
-              .filter(F.col("dt").isNotNull()))
     latest = Window.partitionBy("store_id", "product_id", "dt").orderBy(F.col("ingested_at").desc())
-    dedup = (scoped.withColumn("__rn", F.row_number().over(latest))
+    dedup = (scoped_rows(panel, cities).withColumn("__rn", F.row_number().over(latest))
              .filter(F.col("__rn") == 1).drop("__rn"))
-    return normalize_missing(dedup)
+    return normalize_scalars(dedup)
 
 
 def load_current_panel(spark: SparkSession, base: str, cities=DEFAULT_CITIES) -> DataFrame:

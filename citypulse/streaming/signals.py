@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 
 from citypulse.operators import baselines, facts, signals
 from citypulse.sources import tables
-from citypulse.sources.panel import DEFAULT_CITIES, PANEL_SCHEMA, current_rows, strict_date
+from citypulse.sources.panel import (DEFAULT_CITIES, PANEL_SCHEMA, current_rows, scoped_rows,
+                                     strict_date)
 
 # Raw store rows carry the batch id and the parsed date as partition columns.
 RAW_STORE_SCHEMA = T.StructType(PANEL_SCHEMA.fields + [T.StructField("batch_id", T.LongType()),
@@ -70,8 +71,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: S
     city_ids = sorted(r["city_id"] for r in keys.select("city_id").distinct().collect())
     raw = (spark.read.schema(RAW_STORE_SCHEMA).parquet(store.raw)
            .filter(F.col("day").isin(days)).drop("day", "batch_id"))
-    fresh = facts.city_day_facts(current_rows(raw, cities)).join(F.broadcast(keys),
-                                                                 ["city_id", "dt"], "left_semi")
+    fresh = (facts.city_day_facts(current_rows(raw, cities), scoped_rows(raw, cities))
+             .join(F.broadcast(keys), ["city_id", "dt"], "left_semi"))
     fact_table = tables.upsert_replace(spark, store.facts, fresh, ["city_id", "dt"])
     keys.unpersist()
 
