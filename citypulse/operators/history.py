@@ -74,28 +74,31 @@ def outcome_feed(current: DataFrame, city: int = 0,
 
 def recent_activity(run_log: DataFrame, completions: DataFrame, lessons: DataFrame,
                     reviews: DataFrame, limits: dict[str, int] | None = None) -> DataFrame:
-    """Per city and kind, the newest records, ranked 1..n (n at most the kind's limit)."""
+    """Per city and kind, the newest records, ranked 1..n (n at most the kind's limit).
+
+    Each kind is ranked on its own with a literal limit, so Spark keeps only the newest
+    ``limit`` rows per city in every task before the shuffle; a city holding most of the
+    log never sends all of it to one task.
+    """
     lim = dict(ACTIVITY_LIMITS, **(limits or {}))
     no_seq = F.lit(None).cast("int")
-    parts = [
-        run_log.select("city_id", F.lit("event").alias("kind"), "run_id",
-                       F.col("ts").alias("at"), F.col("seq")),
-        completions.select("city_id", F.lit("completion").alias("kind"), "run_id",
-                           F.col("ts").alias("at"), no_seq.alias("seq")),
-        lessons.select("city_id", F.lit("lesson").alias("kind"), "run_id",
-                       F.col("created_at").alias("at"), no_seq.alias("seq")),
-        reviews.select("city_id", F.lit("review").alias("kind"), "run_id",
-                       F.col("created_at").alias("at"), no_seq.alias("seq")),
-    ]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    limit_of = F.create_map(*[x for k, v in lim.items() for x in (F.lit(k), F.lit(v))])
-    w = Window.partitionBy("city_id", "kind").orderBy(
-        F.col("at").desc(), F.col("run_id"), F.col("seq").asc_nulls_last())
-    ranked = rows.withColumn("rank", F.row_number().over(w))
-    return (ranked.filter(F.col("rank") <= limit_of[F.col("kind")])
-            .select("city_id", "kind", "rank", "run_id", F.col("at").cast("timestamp").alias("at")))
+    parts = {
+        "event": run_log.select("city_id", "run_id", F.col("ts").alias("at"), F.col("seq")),
+        "completion": completions.select("city_id", "run_id", F.col("ts").alias("at"),
+                                         no_seq.alias("seq")),
+        "lesson": lessons.select("city_id", "run_id", F.col("created_at").alias("at"),
+                                 no_seq.alias("seq")),
+        "review": reviews.select("city_id", "run_id", F.col("created_at").alias("at"),
+                                 no_seq.alias("seq")),
+    }
+    ranked = None
+    for kind, rows in parts.items():
+        top = (top_k(rows, ["city_id"], [F.col("at").desc(), F.col("run_id"),
+                                         F.col("seq").asc_nulls_last()], lim[kind])
+               .select("city_id", F.lit(kind).alias("kind"), "rank", "run_id",
+                       F.col("at").cast("timestamp").alias("at")))
+        ranked = top if ranked is None else ranked.unionByName(top)
+    return ranked
 
 
 def top_weaknesses(reviews: DataFrame, k: int = TOP_WEAKNESSES) -> DataFrame:

@@ -91,8 +91,8 @@ def tag_holidays(spark, base):
 def normalize_missing(spark, base):
     from citypulse.sources.panel import normalize_missing as nm
     return nm(read_panel(spark, table_path(base, "store_panel"))).select(
-        "store_id", "product_id", "dt", "ingested_at", "discount", "precpt", "avg_temperature",
-        "avg_humidity", "avg_wind_level", "hours_sale")
+        "store_id", "product_id", "dt", F.col("ingested_at").cast("timestamp").alias("ingested_at"),
+        "discount", "precpt", "avg_temperature", "avg_humidity", "avg_wind_level", "hours_sale")
 
 
 # ---- baselines ---------------------------------------------------------------------------
