@@ -27,18 +27,16 @@ def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def _with_constant_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("__one", F.lit(1))
-
-
 def attach_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row DataFrame to every row of ``df``.
+    """Add the columns of a one-row DataFrame (a global aggregate) to every row of ``df``.
 
-    The one row is broadcast and joined on a constant key, so ``df`` is never shuffled.
+    The single row is computed once and its values enter the plan as typed literals, so
+    ``df`` is neither shuffled nor joined. An empty ``one_row`` gives nulls.
     """
-    return (_with_constant_key(df)
-            .join(F.broadcast(_with_constant_key(one_row)), "__one")
-            .drop("__one"))
+    row = one_row.first()
+    cols = [F.lit(row[f.name] if row is not None else None).cast(f.dataType).alias(f.name)
+            for f in one_row.schema.fields]
+    return df.select("*", *cols)
 
 
 def fleet_summary(daily: DataFrame) -> DataFrame:
@@ -139,13 +137,16 @@ def city_rank_by_sales(daily: DataFrame) -> DataFrame:
 def signal_heatmap(signals: DataFrame) -> DataFrame:
     """The full city x date grid of labels and deviations; a missing cell is neutral.
 
-    The distinct dates (one per day of the panel's span, so bounded by the calendar) are
-    collected into one array, broadcast and exploded next to each city.
+    Each city gets the days of the signals' date span (bounded by the calendar), kept where
+    some city has a signal that day; the day list is broadcast for that semi join.
     """
-    dates = signals.agg(F.array_sort(F.collect_set("dt")).alias("__dates"))
+    span = signals.agg(F.min("dt").alias("__first"), F.max("dt").alias("__last"))
+    present = signals.select("dt").distinct()
     ranks = city_rank_by_sales(signals)
-    grid = (attach_single_row(ranks, dates)
-            .select("city_id", "city_rank", F.explode("__dates").alias("dt")))
+    grid = (attach_single_row(ranks, span)
+            .select("city_id", "city_rank",
+                    F.explode(F.sequence("__first", "__last")).alias("dt"))
+            .join(F.broadcast(present), "dt", "left_semi"))
     return (grid.join(signals.select("city_id", "dt", "signal_label", "deviation_pct"),
                       ["city_id", "dt"], "left")
             .select("city_id", "dt", "city_rank",
