@@ -63,12 +63,12 @@ def outcome_feed(current: DataFrame, city: int = 0,
                  pin_date: _dt.date | str = "2024-05-01") -> DataFrame:
     """A city's outcomes, those of ``pin_date`` first, then newest date first.
 
-    The ordering window runs over one city's outcomes only (one per run).
+    The ordering window is partitioned by city and runs over that city's outcomes only.
     """
     pin = F.lit(str(pin_date)).cast("date")
     rows = current.filter(F.col("city_id") == city)
-    w = Window.orderBy((F.col("dt") != pin).asc(), F.col("dt").desc(),
-                       F.col("generated_at").desc(), F.col("run_id"))
+    w = Window.partitionBy("city_id").orderBy((F.col("dt") != pin).asc(), F.col("dt").desc(),
+                                              F.col("generated_at").desc(), F.col("run_id"))
     return rows.select(F.row_number().over(w).alias("position"), "run_id", "dt", "headline")
 
 

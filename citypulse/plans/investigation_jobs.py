@@ -82,3 +82,32 @@ def cached_evidence(spark, base, build_version: str = DEFAULT_BUILD):
                                                build_version, compute)
     tables.append(root, new_rows)
     return answered
+
+
+def record_investigations(spark, investigations, root: str):
+    """Append each investigation's outcome, evidence items and lesson to append-only logs
+    under ``root`` (``outcomes``, ``evidence_items``, ``lessons``)."""
+    outcomes = investigations.select(
+        "run_id", "city_id", "dt", "signal_label", "confidence", "headline",
+        F.lit("completed").alias("status"), "brief", "brief_markdown", "audit_score",
+        "audit_passed", "failed_checks")
+    items = investigations.select("run_id", "city_id", "dt", F.explode("evidence").alias("e")
+                                  ).select("run_id", "city_id", "dt", "e.*")
+    lessons = investigations.select("run_id", "city_id", "dt", "signal_label",
+                                    F.col("lesson.content").alias("content"),
+                                    F.col("lesson.influence_score").alias("influence_score"))
+    for name, rows in (("outcomes", outcomes), ("evidence_items", items), ("lessons", lessons)):
+        tables.append(f"{root}/{name}", rows)
+
+
+def append_records(spark, base, batch_id: str = DEFAULT_BATCH):
+    """Run one batch of investigations, append its records to the logs and report the rows
+    each log now holds."""
+    root = job_folder(spark, "run-records")
+    investigations = investigate(spark, base, batch_id).checkpoint(eager=True)
+    record_investigations(spark, investigations, root)
+    counts = [spark.read.parquet(f"{root}/{name}/data")
+              .agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("table_name"), "rows")
+              for name in ("outcomes", "evidence_items", "lessons")]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])

@@ -131,3 +131,10 @@ def test_review_outcomes_has_one_row_per_run(spark, sf_small):
         assert 0.0 <= r["alignment_score"] <= 1.0
         assert r["alignment_label"] in ("aligned", "partial", "misaligned")
         assert len(r["deterministic_checks"]) == 8
+
+
+def test_append_records_logs_every_investigation(spark, sf_small):
+    counts = {r["table_name"]: r["rows"] for r in spark_rows(jobs.append_records(spark, sf_small))}
+    inv = spark_rows(jobs.investigate(spark, sf_small))
+    assert counts["outcomes"] == len(inv) == counts["lessons"]
+    assert counts["evidence_items"] == sum(len(r["evidence"]) for r in inv)
