@@ -44,12 +44,11 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     folder first, so both uses see the same partitioning even if a task is re-run.
     ``order`` should make rows unique for a repeatable numbering.
     """
-    from citypulse.session import shared_root
+    from citypulse.session import materialize
 
-    shared_root(df.sparkSession)
     part = "__part"
     local = "__local"
-    ordered = df.orderBy(*order).withColumn(part, F.spark_partition_id()).checkpoint(eager=True)
+    ordered = materialize(df.orderBy(*order).withColumn(part, F.spark_partition_id()))
     numbered = ordered.withColumn(
         local, F.row_number().over(Window.partitionBy(part).orderBy(*order)))
     counts = ordered.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))

@@ -11,7 +11,7 @@ from citypulse.operators import (cache, evidence, generation, grounding, history
                                  investigation, profiles, segments)
 from citypulse.plans.evidence_jobs import _findings, _gaps
 from citypulse.plans.jobs import city_day_facts, signal_table, stored_facts
-from citypulse.session import job_folder
+from citypulse.session import job_folder, materialize
 from citypulse.sources import tables
 from citypulse.sources.records import current_outcomes, read_table
 
@@ -104,7 +104,7 @@ def append_records(spark, base, batch_id: str = DEFAULT_BATCH):
     """Run one batch of investigations, append its records to the logs and report the rows
     each log now holds."""
     root = job_folder(spark, "run-records")
-    investigations = investigate(spark, base, batch_id).checkpoint(eager=True)
+    investigations = materialize(investigate(spark, base, batch_id))
     record_investigations(spark, investigations, root)
     counts = [spark.read.parquet(f"{root}/{name}/data")
               .agg(F.count(F.lit(1)).alias("rows"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from citypulse.operators import baselines, calendar, facts, signals
 from citypulse.sources.panel import (current_rows, load_current_panel, read_panel, scoped_rows,
                                      table_path)
-from citypulse.session import shared_root
+from citypulse.session import materialize
 from citypulse.sources.records import read_table
 
 DEFAULT_BUILD_VERSION = "build-0001"
@@ -32,8 +32,7 @@ def stored_facts(spark: SparkSession, base: str) -> DataFrame:
     start from this small stored table, so the raw panel is scanned and de-duplicated once
     per job, and a lost executor re-reads stored rows instead of recomputing the roll-up.
     """
-    shared_root(spark)
-    return city_day_facts(spark, base).checkpoint(eager=True)
+    return materialize(city_day_facts(spark, base))
 
 
 def goals(spark: SparkSession, base: str, fact_rows: DataFrame | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library is designed for: adaptive execution re-plans joins
 # and partition counts from measured sizes, and all timestamps are read as UTC.
@@ -59,3 +60,16 @@ def shared_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared root for one run of a writing job."""
     return f"{shared_root(spark)}/citypulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder, cutting its lineage.
+
+    The rows are persisted while the checkpoint is written, so the plan runs once rather
+    than once to count and again to write. A lost executor then re-reads stored rows.
+    """
+    shared_root(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = held.checkpoint(eager=True)
+    held.unpersist()
+    return stored
