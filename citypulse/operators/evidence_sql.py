@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the evidence queries return."""
+"""SQL specification (DuckDB dialect) stating what the evidence queries return."""
 
 from citypulse.operators.signals_sql import CURRENT_PANEL_CTE, FACTS_CTE, SIGNALS_CTE
 from citypulse.operators.records_sql import BRIEFS_CTE

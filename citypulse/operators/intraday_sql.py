@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the hourly and residual queries return."""
+"""SQL specification (DuckDB dialect) stating what the hourly and residual queries return."""
 
 from citypulse.operators.signals_sql import (CURRENT_PANEL_CTE, DAILY_CTE, HOURLY_SALES_LIST,
                                             HOURLY_STOCKOUT_LIST)

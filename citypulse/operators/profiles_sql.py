@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the profile queries return.
+"""SQL specification (DuckDB dialect) stating what the profile queries return.
 
 Each constant is a complete query over the stored tables registered as views under their
 own names; the tests run them in DuckDB and compare with the Spark jobs.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the table-writing jobs leave behind."""
+"""SQL specification (DuckDB dialect) stating what the table-writing jobs leave behind."""
 
 from citypulse.operators.signals_sql import CURRENT_PANEL_CTE, GOALS_CTE
 

@@ -1,4 +1,4 @@
-"""Evidence queries against their reference SQL in DuckDB, and the bundle's shape."""
+"""Evidence queries against their SQL specifications in DuckDB, and the bundle's shape."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Hourly and residual queries against their reference SQL in DuckDB."""
+"""Hourly and residual queries against their SQL specifications in DuckDB."""
 
 from __future__ import annotations
 

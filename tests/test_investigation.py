@@ -1,6 +1,6 @@
 """Investigations, grounding, generation, the evidence cache and the text jobs without SQL.
 
-Where a job has no reference SQL it is checked against a brute-force version in Python, an
+Where a job has no SQL specification it is checked against a brute-force version in Python, an
 exact round trip, or the invariants its description promises.
 """
 

@@ -1,4 +1,4 @@
-"""Profile queries against their reference SQL in DuckDB."""
+"""Profile queries against their SQL specifications in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Fact, baseline and signal jobs against their reference SQL in DuckDB."""
+"""Fact, baseline and signal jobs against their SQL specifications in DuckDB."""
 
 from __future__ import annotations
 

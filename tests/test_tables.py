@@ -1,4 +1,4 @@
-"""Table-writing jobs: their results against reference SQL, and the write guarantees."""
+"""Table-writing jobs: their results against SQL specification, and the write guarantees."""
 
 from __future__ import annotations
 
