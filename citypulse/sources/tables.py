@@ -1,19 +1,22 @@
 """Stored tables: staged replacement, keyed upserts and appends on Parquet folders.
 
 A table is a folder of versions. A write never touches the version being read: the new
-rows go to a fresh version folder, and a one-line pointer file then names it as current.
-Readers follow the pointer, so a job that fails mid-write leaves the previous version in
-place, and a retried task only rewrites its own files of the new version.
+rows go to a fresh version folder whose name starts with the write time, and only after
+that write succeeds is one line naming it appended to the table's pointer log. Readers take
+the greatest name in the log, so a job that fails mid-write leaves the previous version
+current, nothing is ever deleted or overwritten in place, and a retried task only rewrites
+its own files of the new version.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-POINTER = "_current"
+POINTER = "_pointers"
 
 
 def _pointer_path(root: str) -> str:
@@ -23,12 +26,12 @@ def _pointer_path(root: str) -> str:
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Path of the table's current version, or None if the table has none yet."""
     try:
-        row = spark.read.text(_pointer_path(root)).first()
-    except Exception as err:  # the pointer does not exist yet
+        row = spark.read.text(_pointer_path(root)).agg(F.max("value").alias("v")).first()
+    except Exception as err:  # the pointer log does not exist yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
-    return row[0] if row else None
+    return row["v"] if row else None
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
@@ -39,13 +42,13 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
 def replace_table(spark: SparkSession, root: str, df: DataFrame,
                   partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` and make it current."""
-    version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:16]}"
+    version = f"{root.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
     (spark.createDataFrame([(version,)], "path string").coalesce(1)
-     .write.mode("overwrite").text(_pointer_path(root)))
+     .write.mode("append").text(_pointer_path(root)))
     return version
 
 
