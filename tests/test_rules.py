@@ -205,3 +205,32 @@ def test_score_is_exact_at_the_pass_boundary(spark):
     r2 = audits.audit_score(thin).first()
     assert r2["failed_checks"] == ["evidence_non_empty", "unknowns_when_thin_evidence"]
     assert r2["score"] == 0.85
+
+
+def test_results_do_not_depend_on_row_order(spark, sf_small):
+    """Shuffling and repartitioning the raw rows changes neither facts nor signals."""
+    from citypulse.sources.panel import read_panel
+
+    panel = read_panel(spark, f"{sf_small}/store_panel.parquet")
+    shuffled = panel.orderBy(F.rand(seed=3)).repartition(7)
+    holidays = spark.read.parquet(f"{sf_small}/holiday_ranges.parquet")
+
+    def run(p):
+        fact_rows = facts.city_day_facts(current_rows(p), scoped_rows(p))
+        goals = baselines.expected_sales(facts.daily_sales(fact_rows))
+        sig = signals.build_signals(goals, holidays, "v1")
+        out = fact_rows.join(sig.drop("total_sales"), ["city_id", "dt"])
+        return {(r["city_id"], r["dt"]): r.asDict() for r in out.collect()}
+
+    a, b = run(panel), run(shuffled)
+    assert a.keys() == b.keys()
+    for k in a:
+        for c, v in a[k].items():
+            w = b[k][c]
+            if isinstance(v, float):
+                assert math.isclose(v, w, rel_tol=1e-9, abs_tol=1e-9), (k, c)
+            elif isinstance(v, list):
+                assert all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+                           if isinstance(x, float) else x == y for x, y in zip(v, w)), (k, c)
+            else:
+                assert v == w, (k, c)
