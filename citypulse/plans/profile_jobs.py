@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citypulse.operators import baselines, calendar, facts, profiles
-from citypulse.plans.jobs import city_day_facts, signal_table
+from citypulse.plans.jobs import city_day_facts, signal_table, stored_facts
+from citypulse.session import materialize
 from citypulse.sources.panel import load_current_panel
 from citypulse.sources.records import read_table
 
@@ -45,7 +46,8 @@ def city_overview(spark, base):
 
 
 def signal_heatmap(spark, base):
-    return profiles.signal_heatmap(signal_table(spark, base))
+    # The grid reads the signals twice (date span, then cells): store the city-day rows once.
+    return profiles.signal_heatmap(materialize(signal_table(spark, base)))
 
 
 def trigger_rates(spark, base):
@@ -61,7 +63,7 @@ def driver_correlations(spark, base):
 
 
 def segment_features(spark, base):
-    return profiles.segment_features(city_day_facts(spark, base))
+    return profiles.segment_features(stored_facts(spark, base))
 
 
 def approx_store_sales_quantiles(spark, base):
@@ -70,4 +72,4 @@ def approx_store_sales_quantiles(spark, base):
 
 def city_segments(spark, base):
     from citypulse.operators import segments
-    return segments.city_segments(profiles.segment_features(city_day_facts(spark, base)))
+    return segments.city_segments(profiles.segment_features(stored_facts(spark, base)))
