@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from citypulse.operators import (cache, evidence, generation, grounding, history,
                                  investigation, profiles, segments)
 from citypulse.plans.evidence_jobs import _findings, _gaps
-from citypulse.plans.jobs import city_day_facts, signal_table, stored_facts
+from citypulse.plans.jobs import signal_table, stored_facts
 from citypulse.session import job_folder, materialize
 from citypulse.sources import tables
 from citypulse.sources.records import current_outcomes, read_table

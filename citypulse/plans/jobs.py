@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.operators import baselines, calendar, facts, signals
-from citypulse.sources.panel import (current_rows, load_current_panel, read_panel, scoped_rows,
-                                     table_path)
+from citypulse.sources.panel import current_rows, read_panel, scoped_rows, table_path
 from citypulse.session import materialize
 from citypulse.sources.records import read_table
 
