@@ -41,18 +41,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """One hash per word, in order. Long texts are worked off in blocks that end between words."""
+def word_hashes(text: bytes, prefix: int | None = None) -> np.ndarray:
+    """One hash per word, or per word's first ``prefix`` bytes, in order.
+
+    Long texts are worked off in blocks that end between words.
+    """
     parts, at = [], 0
     while at < len(text):
         gap = _SPACE.search(text, at + _BLOCK) if at + _BLOCK < len(text) else None
         end = gap.start() if gap else len(text)
-        parts.append(_block_hashes(np.frombuffer(text, np.uint8, end - at, at)))
+        parts.append(_block_hashes(np.frombuffer(text, np.uint8, end - at, at), prefix))
         at = end
     return np.concatenate(parts) if parts else np.empty(0, np.uint64)
 
 
-def _block_hashes(data: np.ndarray) -> np.ndarray:
+def _block_hashes(data: np.ndarray, prefix: int | None) -> np.ndarray:
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = _IS_WORD[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -65,6 +68,8 @@ def _block_hashes(data: np.ndarray) -> np.ndarray:
     weights = _LOW[place & 4095]
     if lengths.max() > 4096:
         weights = weights * _HIGH[(place >> 12) & 4095]
+    if prefix:
+        weights = np.where(place < prefix, weights, np.uint64(0))
     return mix(np.add.reduceat(letters * weights, firsts))
 
 

@@ -139,4 +139,4 @@ def one_per_group(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     kept doc_id are all kept. Columns are those of ``documents``.
     """
     spare = near_copies(documents, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(spare, "doc_id", "left_anti")
+    return documents.join(spare, "doc_id", "left_anti").select(*documents.columns)
