@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citypulse.llm.storage import sent_if_small
+
 WINDOW_WORDS = 10
 GAPS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -99,5 +101,6 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame
 
     Rows with a null doc_id cannot be told apart and are kept only if none of them is hit.
     """
-    hit = find_contamination(documents, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("hit_id")).distinct()
+    hit = sent_if_small(find_contamination(documents, benchmark).where("n_hit > 0")
+                        .select(F.col("doc_id").alias("hit_id")).distinct(), "contaminated-documents")
     return documents.join(hit, documents["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti")

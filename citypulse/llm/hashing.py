@@ -102,17 +102,29 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """512 parity bits as signed longs: each shingle flips one bit.
+def parity_sketch(shingles: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
+    """Parity bits as signed longs: each shingle flips one bit. ``longs`` must be a power of two.
 
     A shingle in both of two sets flips the same bit in both sketches, so the number of
     differing bits never exceeds the number of shingles that are in one set only.
     """
-    bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (64 * SKETCH_LONGS - 1),
-                       minlength=64 * SKETCH_LONGS) & 1
+    bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (64 * longs - 1), minlength=64 * longs) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def long_sketch(shingles: np.ndarray) -> bytes | None:
+    """A parity sketch with more than half a bit per shingle, for sets too large for the short one."""
+    longs = 1 << (len(shingles) // 64).bit_length()
+    return parity_sketch(shingles, longs).tobytes() if longs > 2 * SKETCH_LONGS else None
+
+
+def sketch_distance(a: bytes, b: bytes) -> int:
+    """Differing bits of two long sketches; the longer one is folded to the length of the shorter."""
+    x, y = (np.frombuffer(s, np.uint64) for s in sorted((a, b), key=len))
+    y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def jaccard_at_least(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sorted sets without repeats share ``percent`` of their union; exact."""
     both = np.concatenate([a, b])

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citypulse.llm.hashing import firsts_of_runs, mix, parity_sketch, set_hash, shingle_set, word_hashes
+from citypulse.llm.hashing import firsts_of_runs, long_sketch, mix, parity_sketch, set_hash, shingle_set, word_hashes
 from citypulse.llm.similarity import INFO_SCHEMA, PERCENT, SKETCH, cluster, shared_keys
-from citypulse.llm.storage import stored
+from citypulse.llm.storage import sent_if_small, stored
 
 
 def band_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
@@ -64,7 +64,7 @@ def _profiles(documents: DataFrame, percent: int) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            ids, items, sizes, sketches, keys = [], [], [], [], []
+            ids, items, sizes, sketches, wide, keys = [], [], [], [], [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 shingles = shingle_set(word_hashes((text.as_py() or "").encode().lower()))
                 item = set_hash(shingles) if len(shingles) else None
@@ -72,16 +72,17 @@ def _profiles(documents: DataFrame, percent: int) -> DataFrame:
                 items.append(item)
                 sizes.append(len(shingles))
                 sketches.append(parity_sketch(shingles))
+                wide.append(long_sketch(shingles))
                 keys.append(None if item is None or item in seen
                             else band_keys(shingles, percent).view(np.int64))
                 seen.add(item)
             columns = [pa.array(ids, pa.int64()), pa.array(items, pa.int64()), pa.array(sizes, pa.int64())]
             columns += [pa.array(c) for c in np.array(sketches, np.int64).reshape(-1, len(SKETCH)).T]
-            yield pa.record_batch([*columns, pa.array(keys, pa.list_(pa.int64()))],
-                                  ["doc_id", "item", "size", *SKETCH, "keys"])
+            yield pa.record_batch([*columns, pa.array(wide, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                                  ["doc_id", "item", "size", *SKETCH, "wide", "keys"])
 
     return stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                  .mapInArrow(profile, f"doc_id long, {INFO_SCHEMA}, keys array<long>"), "profiles")
+                  .mapInArrow(profile, f"doc_id long, {INFO_SCHEMA}, wide binary, keys array<long>"), "profiles")
 
 
 def near_copies(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -100,17 +101,17 @@ def near_copies(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     profiles = _profiles(documents, percent)
     info = (profiles.where("item IS NOT NULL").groupBy("item")
             .agg(F.min("doc_id").alias("first_doc"), F.first("size").alias("size"),
-                 *(F.first(c).alias(c) for c in SKETCH)))
+                 *(F.first(c).alias(c) for c in [*SKETCH, "wide"])))
     info = stored(info, "distinct-sets")
     keyed = profiles.where("keys IS NOT NULL").select(F.explode("keys").alias("key"), "item")
 
     def sets_of(items: DataFrame) -> DataFrame:
-        wanted = items.join(info.select("item", "first_doc"), "item")
+        wanted = sent_if_small(items.join(info.select("item", "first_doc"), "item"), "wanted-sets")
         texts = documents.select(F.col("doc_id").cast("long").alias("first_doc"), "text")
         return (texts.join(wanted, "first_doc").select("item", "text")
-                .mapInArrow(_members, "item long, members binary").dropDuplicates(["item"]))
+                .mapInArrow(_members, "item long, members binary"))
 
-    links, groups = cluster(shared_keys(keyed), info.select("item", "size", *SKETCH), sets_of, percent)
+    links, groups = cluster(shared_keys(keyed), info.select("item", "size", *SKETCH, "wide"), sets_of, percent)
     degrees = (links.union(links.select("b", "a")).distinct()
                .groupBy(F.col("a").alias("item")).agg(F.count("*").alias("n_links")))
     placed = info.select("item", "first_doc").join(groups, "item", "left").join(degrees, "item", "left")
@@ -138,5 +139,6 @@ def one_per_group(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     Rows without a doc_id are kept, as are rows whose text has no words. Rows that repeat the
     kept doc_id are all kept. Columns are those of ``documents``.
     """
-    spare = near_copies(documents, percent).where("doc_id != component_id").select("doc_id").distinct()
+    spare = sent_if_small(near_copies(documents, percent).where("doc_id != component_id").select("doc_id").distinct(),
+                          "near-copies")
     return documents.join(spare, "doc_id", "left_anti").select(*documents.columns)

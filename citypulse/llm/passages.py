@@ -124,7 +124,7 @@ def repeated_passages(documents: DataFrame, percent: int = PERCENT, min_words: i
     keyed = paragraphs.select("item", F.explode(F.array(*(f"band{k}" for k in range(bands)))).alias("key")).distinct()
     shared = stored(shared_keys(keyed), "shared-bands")
     sets = _sets(documents, paragraphs, shared.select("item").distinct())
-    _, groups = cluster(shared, sets.select("item", "size", *SKETCH),
+    _, groups = cluster(shared, sets.select("item", "size", *SKETCH, F.lit(None).cast("binary").alias("wide")),
                         lambda items: sets.join(items, "item").select("item", "members"), percent)
     places = paragraphs.select("doc_id", "version", "start", "end", "item").distinct().join(groups, "item", "left").select(
         "doc_id", "version", "start", "end", F.coalesce("component", "item").alias("component"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citypulse.llm.components import connected_components
-from citypulse.llm.hashing import SKETCH_LONGS, jaccard_at_least
+from citypulse.llm.hashing import SKETCH_LONGS, jaccard_at_least, sketch_distance
 from citypulse.llm.storage import stored
 
 PERCENT = 80
@@ -44,7 +44,8 @@ def cluster(shared: DataFrame, info: DataFrame, sets_of: Callable[[DataFrame], D
             percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
     """Links between items that share a key and ``percent`` of their union, and components.
 
-    ``shared`` is what `shared_keys` gives; ``info`` has size and parity sketch per item;
+    ``shared`` is what `shared_keys` gives; ``info`` has size, parity sketch and, for large sets,
+    ``wide``, a longer sketch, per item;
     ``sets_of`` takes a table of items and returns (item, members), the sorted set as bytes.
     Returns (a, b) links that span each cluster, and (item, component) for linked items.
     """
@@ -52,8 +53,9 @@ def cluster(shared: DataFrame, info: DataFrame, sets_of: Callable[[DataFrame], D
     hubs = (shared.where("item != hub").groupBy("item", "hub").count()
             .groupBy("item").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
     stars = _may_overlap(hubs.select(F.col("item").alias("a"), F.col("hub").alias("b")), info, percent)
-    near = _verified(stars, sets_of, percent)
-    rest = _verified(_across(shared, connected_components(near), info, percent), sets_of, percent)
+    near = _verified(_sketched(stars, info, percent), sets_of, percent)
+    others = _across(shared, connected_components(near), info.drop("wide"), percent)
+    rest = _verified(_sketched(others, info, percent), sets_of, percent)
     links = stored(near.union(rest), "similar-links")
     return links, connected_components(links).withColumnRenamed("node", "item")
 
@@ -76,6 +78,21 @@ def _may_overlap(pairs: DataFrame, info: DataFrame, percent: int) -> DataFrame:
             .where(_overlap_possible("x", "y", percent)).select("a", "b"))
 
 
+def _sketched(pairs: DataFrame, info: DataFrame, percent: int) -> DataFrame:
+    """The pairs that the long sketches of large sets do not rule out either."""
+    wide = info.select("item", "size", "wide").where("wide IS NOT NULL")
+    rows = (pairs.join(wide.toDF("a", "size_a", "wide_a"), "a", "left").join(wide.toDF("b", "size_b", "wide_b"), "b", "left")
+            .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "wide_a", "wide_b"))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [sizes is None or (100 + percent) * sketch_distance(x, y) <= (100 - percent) * sizes
+                    for sizes, x, y in zip(*(batch[c].to_pylist() for c in ("sizes", "wide_a", "wide_b")))]
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+    return rows.mapInArrow(keep, "a long, b long")
+
+
 def _across(shared: DataFrame, found: DataFrame, info: DataFrame, percent: int) -> DataFrame:
     """Pairs in different components that share a key and may still overlap."""
     rows = (shared.select("key", "item").join(found.withColumnRenamed("node", "item"), "item", "left")
@@ -109,4 +126,4 @@ def _verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], perce
                                      np.frombuffer(y.as_buffer(), np.uint64), percent) for x, y in pairs_of]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    return stored(rows.mapInArrow(keep, "a long, b long"), "links")
+    return stored(rows.mapInArrow(keep, "a long, b long").distinct(), "links")

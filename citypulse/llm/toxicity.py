@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.llm.hashing import mix, word_hashes
-from citypulse.llm.storage import stored
+from citypulse.llm.storage import sent_if_small, stored
 
 BUCKETS = 1 << 19
 LABELLED_DOCUMENTS = 100_000
@@ -184,5 +184,6 @@ def remove_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.7
 
     Rows without a doc_id are kept. If a doc_id occurs more than once, the highest score counts.
     """
-    toxic = score_toxicity(documents, labels).where(F.col("score") >= threshold).select("doc_id").distinct()
+    toxic = sent_if_small(score_toxicity(documents, labels).where(F.col("score") >= threshold).select("doc_id").distinct(),
+                          "toxic-documents")
     return documents.join(toxic, "doc_id", "left_anti").select(*documents.columns)
