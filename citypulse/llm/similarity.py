@@ -6,7 +6,9 @@ pairs of a large group:
 
 1. Each item is compared with one hub only: the smallest item of the key groups it is most
    often in. This joins the bulk of each group of near copies, in linear time.
-2. What is left are pairs in different clusters that share a key. Only members outside a
+2. Members outside a group's main cluster are compared with two of its members per key, which
+   differ from key to key. This too is linear, and links those that were only too far from the hub.
+3. What is left are pairs in different clusters that share a key. Only members outside a
    group's main cluster are paired with the rest, and the join itself drops pairs whose size
    or parity sketch rules the overlap out.
 """
@@ -54,7 +56,9 @@ def cluster(shared: DataFrame, info: DataFrame, sets_of: Callable[[DataFrame], D
             .groupBy("item").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
     stars = _may_overlap(hubs.select(F.col("item").alias("a"), F.col("hub").alias("b")), info, percent)
     near = _verified(_sketched(stars, info, percent), sets_of, percent)
-    others = _across(shared, connected_components(near), info.drop("wide"), percent)
+    bridges = _may_overlap(_to_main(_mixed(shared, connected_components(near))), info, percent)
+    near = stored(near.union(_verified(_sketched(bridges, info, percent), sets_of, percent)), "similar-links")
+    others = _across(_mixed(shared, connected_components(near)), info.drop("wide"), percent)
     rest = _verified(_sketched(others, info, percent), sets_of, percent)
     links = stored(near.union(rest), "similar-links")
     return links, connected_components(links).withColumnRenamed("node", "item")
@@ -93,15 +97,31 @@ def _sketched(pairs: DataFrame, info: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(keep, "a long, b long")
 
 
-def _across(shared: DataFrame, found: DataFrame, info: DataFrame, percent: int) -> DataFrame:
-    """Pairs in different components that share a key and may still overlap."""
+def _mixed(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """(key, item, component, main) rows of the keys that several components share.
+
+    ``main`` is the component with the most items under the key.
+    """
     rows = (shared.select("key", "item").join(found.withColumnRenamed("node", "item"), "item", "left")
             .select("key", "item", F.coalesce("component", "item").alias("component")))
     parts = rows.groupBy("key", "component").count()
     mixed = (parts.groupBy("key").agg(F.count("*").alias("parts"),
                                       F.max_by("component", F.struct("count", "component")).alias("main"))
              .where("parts > 1").select("key", "main"))
-    open_rows = stored(rows.join(mixed, "key").join(info, "item"), "open-rows")
+    return stored(rows.join(mixed, "key"), "mixed-keys")
+
+
+def _to_main(mixed: DataFrame) -> DataFrame:
+    """Pairs of each item outside a key's main component with the first and last item in it."""
+    ends = (mixed.where("component = main").groupBy("key")
+            .agg(F.array_distinct(F.array(F.min("item"), F.max("item"))).alias("ends")))
+    return (mixed.where("component != main").join(ends, "key")
+            .select(F.col("item").alias("a"), F.explode("ends").alias("b")).distinct())
+
+
+def _across(mixed: DataFrame, info: DataFrame, percent: int) -> DataFrame:
+    """Pairs in different components that share a key and may still overlap."""
+    open_rows = stored(mixed.join(info, "item"), "open-rows")
     x, y = open_rows.where("component != main").alias("x"), open_rows.alias("y")
     pairs = x.join(y, (F.col("x.key") == F.col("y.key"))
                    & (F.col("x.component") != F.col("y.component"))
