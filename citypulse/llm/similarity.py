@@ -4,10 +4,11 @@ Used where some filter has given each item a few keys such that similar items sh
 Every pair that shares a key and may be similar is settled exactly, without writing out all
 pairs of a large group:
 
-1. Each item is compared with one hub only: the smallest item of the key groups it is most
-   often in. This joins the bulk of each group of near copies, in linear time.
-2. Members outside a group's main cluster are compared with two of its members per key, which
-   differ from key to key. This too is linear, and links those that were only too far from the hub.
+1. Each item is compared with one hub only: the best connected item of the key groups it is most
+   often in, which is close to the original that the others were copied from. This joins the bulk of
+   each group of near copies, in linear time.
+2. Members outside a group's main cluster are compared with one more member of it. This too is
+   linear, and links some of those that were only too far from the hub.
 3. What is left are pairs in different clusters that share a key. Only members outside a
    group's main cluster are paired with the rest, and the join itself drops pairs whose size
    or parity sketch rules the overlap out.
@@ -32,14 +33,14 @@ INFO_SCHEMA = "item long, size long, " + ", ".join(f"{c} long" for c in SKETCH)
 
 
 def shared_keys(keyed: DataFrame) -> DataFrame:
-    """The (key, item) rows whose key at least two items have, with the smallest one as hub.
+    """The (key, item) rows whose key at least two items have, with the number of rows of that key.
 
     One shuffle by key; groups are streamed and spill to disk, whatever their size.
     """
     group = Window.partitionBy("key")
-    return (keyed.select("key", "item", F.min("item").over(group).alias("hub"),
-                         F.max("item").over(group).alias("top"))
-            .where("hub < top").select("key", "item", "hub").distinct())
+    return (keyed.select("key", "item", F.min("item").over(group).alias("low"),
+                         F.max("item").over(group).alias("high"), F.count("*").over(group).alias("rows"))
+            .where("low < high").select("key", "item", "rows").distinct())
 
 
 def cluster(shared: DataFrame, info: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
@@ -52,9 +53,11 @@ def cluster(shared: DataFrame, info: DataFrame, sets_of: Callable[[DataFrame], D
     Returns (a, b) links that span each cluster, and (item, component) for linked items.
     """
     shared = stored(shared, "shared-keys")
-    hubs = (shared.where("item != hub").groupBy("item", "hub").count()
-            .groupBy("item").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
-    stars = _may_overlap(hubs.select(F.col("item").alias("a"), F.col("hub").alias("b")), info, percent)
+    degrees = shared.groupBy("item").agg(F.sum("rows").alias("degree"))
+    centres = (shared.join(degrees, "item").groupBy("key")
+               .agg(F.max_by("item", F.struct("degree", "item")).alias("hub")))
+    hubs = _most_frequent(shared.join(centres, "key").where("item != hub").select("item", "hub"))
+    stars = _may_overlap(hubs, info, percent)
     near = _verified(_sketched(stars, info, percent), sets_of, percent)
     bridges = _may_overlap(_to_main(_mixed(shared, connected_components(near))), info, percent)
     near = stored(near.union(_verified(_sketched(bridges, info, percent), sets_of, percent)), "similar-links")
@@ -112,11 +115,15 @@ def _mixed(shared: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _to_main(mixed: DataFrame) -> DataFrame:
-    """Pairs of each item outside a key's main component with the first and last item in it."""
-    ends = (mixed.where("component = main").groupBy("key")
-            .agg(F.array_distinct(F.array(F.min("item"), F.max("item"))).alias("ends")))
-    return (mixed.where("component != main").join(ends, "key")
-            .select(F.col("item").alias("a"), F.explode("ends").alias("b")).distinct())
+    """A pair for each item outside a key's main component with a member of one it shares most keys with."""
+    ends = mixed.where("component = main").groupBy("key").agg(F.min("item").alias("hub"))
+    return _most_frequent(mixed.where("component != main").join(ends, "key").select("item", "hub"))
+
+
+def _most_frequent(hubs: DataFrame) -> DataFrame:
+    """One (a, b) pair per item: the item and the hub it occurs with most often."""
+    return (hubs.groupBy("item", "hub").count().groupBy("item")
+            .agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")).toDF("a", "b"))
 
 
 def _across(mixed: DataFrame, info: DataFrame, percent: int) -> DataFrame:
