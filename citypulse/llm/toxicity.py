@@ -29,6 +29,8 @@ STEM_BYTES = 7
 PRIOR_COUNT = 5.0
 PRIOR_SHARE = 0.05
 MARGIN = 1.5
+# The surprise of a text without any segment, below that of nearly all others.
+NO_SEGMENT = -8.0
 PUNCTUATION = str.maketrans({c: " " for c in "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~«»¡¿“”„…"})
 PASSAGE = "array<struct<start: int, end: int, score: double>>"
 
@@ -130,7 +132,7 @@ def find_passages(documents: DataFrame, scores: np.ndarray, decay: float) -> Dat
                 tokens = token_buckets(text.as_py())
                 chance = np.log(tokens.shape[1] + 1)
                 found = [(b, e, decay * s) for b, e, s in segments(shared.value[tokens].max(axis=0).astype(float))]
-                best.append(max((x[2] for x in found), default=0.0) - chance)
+                best.append(max(x[2] for x in found) - chance if found else NO_SEGMENT)
                 total.append(np.log1p(sum(x[2] for x in found)))
                 found = [(b, e, s - chance) for b, e, s in found if s > chance]
                 passages.append([dict(zip(("start", "end", "score"), x)) for x in found])
