@@ -37,7 +37,7 @@ def cache_key(tool: Column, params: Column, build_version: str) -> Column:
 
 def canonical_params(arguments: Column) -> Column:
     """Parameters as canonical JSON: the city and date a tool call names."""
-    city = F.get_json_object(arguments, "$.city_id").cast("long")
+    city = F.get_json_object(arguments, "$.city_id").try_cast("long")
     day = F.get_json_object(arguments, "$.dt")
     return F.to_json(F.struct(city.alias("city_id"), day.alias("dt")))
 
@@ -50,8 +50,8 @@ def fact_tool_results(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """
     keyed = requests.select(
         "cache_key", "tool_name", "params",
-        F.get_json_object("params", "$.city_id").cast("long").alias("city_id"),
-        F.to_date(F.get_json_object("params", "$.dt")).alias("dt"))
+        F.get_json_object("params", "$.city_id").try_cast("long").alias("city_id"),
+        F.try_to_date(F.get_json_object("params", "$.dt")).alias("dt"))
     joined = keyed.join(facts, ["city_id", "dt"], "left")
     result = F.lit(None).cast("string")
     for tool, cols in TOOL_DOMAINS.items():

@@ -52,10 +52,9 @@ def generate_text(prompts: DataFrame, client_factory: Callable[[], Client],
             .mapInPandas(run, GENERATED_SCHEMA))
 
 
-def extractive_client() -> Client:
-    """An offline client for runs without a model service: it returns the prompt's first
-    sentence and counts white-space separated words as tokens."""
+def echo_client() -> Client:
+    """An offline client for runs without a model service: it returns the whole prompt and
+    counts white-space separated words as tokens."""
     def call(prompt: str) -> tuple[str, int, int]:
-        first = prompt.strip().split(". ")[0][:500]
-        return first, len(prompt.split()), len(first.split())
+        return prompt, len(prompt.split()), len(prompt.split())
     return call

@@ -203,6 +203,10 @@ def memory_as_of(signals: DataFrame, lessons: DataFrame, limit: int = MEMORY_LIM
     an equi-join on (city, index).
     """
     days = signals.filter(F.col("signal_label").isin(*TRIGGERED)).select("city_id", "dt")
+    # no signal sees more than ``limit`` lessons of one date, so a city's window is bounded by the calendar
+    newest = Window.partitionBy("city_id", "dt").orderBy(
+        F.col("created_at").cast("timestamp").desc(), F.col("run_id").desc())
+    lessons = lessons.withColumn("newest", F.row_number().over(newest)).filter(F.col("newest") <= limit)
     nul_t = F.lit(None).cast("timestamp")
     events = (days.select("city_id", "dt", F.lit(0).alias("kind"), nul_t.alias("created_at"),
                           F.lit(None).cast("string").alias("run_id"))

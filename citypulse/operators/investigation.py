@@ -88,10 +88,10 @@ def compose_briefs(findings: DataFrame, gaps: DataFrame, memory: DataFrame) -> D
     alternatives = F.transform(F.slice(agreeing, 2, 4), lambda f: F.format_string(
         "The %s also moved %.1f standard deviations in the same direction",
         _words(f["driver"]), F.abs(f["z"])))
-    evidence_summary = F.transform(F.slice(F.col("findings"), 1, 3), lambda f: F.format_string(
+    evidence_summary = F.transform("findings", lambda f: F.format_string(
         "%s shift: %s", _words(f["driver"]),
-        F.coalesce(F.format_string("%.2f standard deviations", f["z"]),
-                   F.lit("not enough history"))))
+        F.when(f["z"].isNotNull(), F.format_string("%.2f standard deviations", f["z"]))
+        .otherwise(F.lit("not enough history"))))
     unknowns = F.transform(F.coalesce(F.col("gaps"), F.array().cast("array<string>")),
                            lambda g: _lookup(GAP_WORDS, g))
     metrics = F.when(has_top, F.array(top["driver"], F.lit("total_sales"))).otherwise(

@@ -17,8 +17,9 @@ SUMMARY_CHARS = 200
 # Tool whose results come from outside the panel.
 EXTERNAL_TOOL = "search_external_events"
 
-# One JSON lexical token: a string literal (skipped) or a number (captured in group 1).
-JSON_NUMBER_TOKEN = r'"(?:[^"\\]|\\.)*"|(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+# One JSON lexical token: a string literal (skipped) or a number (captured in group 1). The
+# possessive quantifier keeps no way back, so strings of any length need no stack.
+JSON_NUMBER_TOKEN = r'"(?:[^"\\]|\\.)*+"|(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
 # The value of a memo's "- key_numbers:" bullet line.
 KEY_NUMBERS_LINE = r"(?m)^- key_numbers:[ \t]*(.*)$"
 

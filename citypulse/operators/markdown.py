@@ -15,7 +15,7 @@ EXCERPT_CHARS = 280
 DEFAULT_INFLUENCE = 0.5
 DEFAULT_CONFIDENCE = "medium"
 # A "- key: value" bullet line.
-BULLET_LINE = r"^- ([^:]+):(.*)$"
+BULLET_LINE = r"(?s)^- ([^:]+):(.*)$"
 # The first line of a brief names its city and date.
 TITLE_PATTERN = r"Root-cause brief: City ([0-9]+), ([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
@@ -33,9 +33,9 @@ STRAY_CHAR = "Â"
 # Phrases that must not appear in generated markdown (case-sensitive), in reporting order.
 FORBIDDEN_PHRASES = ("unit sales", "units", "revenue", "$", " tier", "â", "Â", "Ã")
 
-# A currency amount: a dollar or yuan sign, a number with optional thousands commas and
-# decimals, and an optional K or M that ends the word.
-AMOUNT_PATTERN = r"[$¥]([0-9]+(?:,[0-9]{3})*(?:\.[0-9]+)?)(?:([KkMm])\b)?"
+# A currency amount: a dollar or yuan sign, optional white space, a number with optional commas
+# and decimals, and an optional K or M that ends the word.
+AMOUNT_PATTERN = r"[$¥]\s*([0-9]+(?:,[0-9]+)*(?:\.[0-9]+)?)(?:([KkMm])\b)?"
 MONEY_WORDS = r"(?iU)\b(?:revenue|profit|margin)\b"
 NEUTRAL_WORDING = "sales amount"
 
@@ -96,7 +96,7 @@ def split_sections(current: DataFrame) -> DataFrame:
     day = F.regexp_extract(first, TITLE_PATTERN, 2)
     return (current.select(
         "run_id",
-        F.when(city != "", city.cast("long")).alias("title_city"),
+        F.when(city != "", city.try_cast("long")).alias("title_city"),
         F.when(day != "", F.try_to_date(day, "yyyy-MM-dd")).alias("title_dt"),
         F.posexplode(sections).alias("pos", "s"))
         .select("run_id", (F.col("pos") + 1).cast("int").alias("position"),
@@ -111,7 +111,7 @@ def repair(text: Column) -> Column:
         out = F.replace(out, F.lit(bad), F.lit(good))
     out = F.replace(out, F.lit(STRAY_CHAR), F.lit(""))
     out = F.regexp_replace(out, r"\r\n?", "\n")
-    out = F.regexp_replace(out, r"(?m)[ \t]+$", "")
+    out = F.regexp_replace(out, r"(?md) +$", "")
     return F.regexp_replace(out, r"\n{3,}", "\n\n")
 
 
@@ -122,20 +122,22 @@ def repair_text(current: DataFrame) -> DataFrame:
 
 
 def _plain_number(digits: Column, suffix: Column) -> Column:
-    """``digits`` (commas removed) times 1,000 for K or 1,000,000 for M, as plain text."""
-    scale = (F.when(F.upper(suffix) == "K", F.lit(1000))
-             .when(F.upper(suffix) == "M", F.lit(1000000)).otherwise(F.lit(1)))
-    value = F.try_multiply(F.replace(digits, F.lit(","), F.lit("")).try_cast("decimal(38,10)"),
-                           scale.cast("decimal(38,10)"))
-    text = value.cast("string")
-    text = F.when(text.contains("."), F.regexp_replace(F.regexp_replace(text, "0+$", ""),
-                                                       r"\.$", "")).otherwise(text)
-    return text
+    """``digits`` without commas, times 1,000 for K or 1,000,000 for M.
+
+    The decimal point is moved in the text, which is exact for any number of digits.
+    """
+    parts = F.split(F.replace(digits, F.lit(","), F.lit("")), r"\.")
+    decimals = F.coalesce(F.get(parts, F.lit(1)), F.lit(""))
+    places = F.when(F.upper(suffix) == "K", 3).when(F.upper(suffix) == "M", 6).otherwise(0)
+    moved = F.rpad(F.substring(decimals, F.lit(1), places), places, F.lit("0"))
+    whole = F.regexp_replace(F.concat(F.get(parts, F.lit(0)), moved), r"^0+(?=\d)", "")
+    rest = F.regexp_replace(F.substring(decimals, places + 1, F.length(decimals)), "0+$", "")
+    return F.concat(whole, F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(F.lit("")))
 
 
 def sanitize(text: Column) -> Column:
     """Currency amounts become plain numbers with ' sales amount'; money words become
-    'sales amount'. Amounts too large to compute are left as they are."""
+    'sales amount'."""
     pieces = F.split(text, AMOUNT_PATTERN, -1)
     found = F.regexp_extract_all(text, F.lit(AMOUNT_PATTERN), 0)
     replaced = F.transform(found, lambda m: F.coalesce(

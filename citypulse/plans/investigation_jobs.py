@@ -51,11 +51,11 @@ def grounding_context(spark, base):
 
 
 def generate_text(spark, base):
-    """Re-read every stored model response with the offline extractive client."""
+    """Re-read every stored model response with the offline client."""
     prompts = read_table(spark, base, "completions").select(
         F.concat_ws("/", "run_id", F.col("ts").cast("string")).alias("prompt_id"),
         F.col("content").alias("prompt"))
-    return generation.generate_text(prompts, generation.extractive_client)
+    return generation.generate_text(prompts, generation.echo_client)
 
 
 def _tool_requests(memos, first_round_only: bool):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -45,12 +46,15 @@ def build_session(app_name: str = "citypulse", master: str | None = None,
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local test run), a fresh folder is made and registered
-    as the checkpoint directory, so later calls agree.
+    When the session names none, a local run gets a fresh folder, registered as the checkpoint
+    directory so that later calls agree. On a cluster this is an error, since its machines could
+    not share such a folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="citypulse-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from decimal import Decimal
+from decimal import Decimal, getcontext
 
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ def test_every_triggered_day_has_one_passing_outcome(spark, sf_small):
 def test_brief_fields_follow_findings(spark, sf_small):
     for r in spark_rows(jobs.investigate(spark, sf_small)):
         agreeing = [f for f in r["brief"]["evidence_summary"]]
-        assert len(agreeing) <= 3
+        assert len(agreeing) == 5 and not any(" nu" in line for line in agreeing)
         n_inf = sum(1 for e in r["evidence"] if e["evidence_type"] == "inference")
         conf = r["brief"]["confidence"]
         assert not (conf == "high" and n_inf < 5) and not (conf == "medium" and n_inf < 2)
@@ -72,10 +72,10 @@ def test_generation_reports_errors_per_row(spark):
         def call(p):
             if p == "boom":
                 raise RuntimeError("service unavailable")
-            return generation.extractive_client()(p)
+            return generation.echo_client()(p)
         return call
     got = {r["prompt_id"]: r for r in spark_rows(generation.generate_text(prompts, failing_factory))}
-    assert got["a"]["text"] == "First sentence" and got["a"]["error"] is None
+    assert got["a"]["text"] == "First sentence. Second one." and got["a"]["error"] is None
     assert got["a"]["prompt_hash"] == hashlib.sha256(b"First sentence. Second one.").hexdigest()
     assert got["b"]["text"] is None and "service unavailable" in got["b"]["error"]
 
@@ -95,13 +95,14 @@ def test_cache_computes_only_misses(spark, sf_small):
 
 def _brute_sanitize(text: str) -> str:
     def amount(m):
+        getcontext().prec = 100
         value = Decimal(m.group(1).replace(",", ""))
         scale = {"k": 1000, "m": 1000000}.get((m.group(2) or "").lower(), 1)
         out = format(value * scale, "f")
         if "." in out:
             out = out.rstrip("0").rstrip(".")
         return f"{out} sales amount"
-    text = re.sub(r"[$¥]([0-9]+(?:,[0-9]{3})*(?:\.[0-9]+)?)(?:([KkMm])\b)?", amount, text)
+    text = re.sub(r"[$¥]\s*([0-9]+(?:,[0-9]+)*(?:\.[0-9]+)?)(?:([KkMm])\b)?", amount, text)
     return re.sub(r"\b(?:revenue|profit|margin)\b", "sales amount", text, flags=re.IGNORECASE)
 
 
@@ -117,7 +118,8 @@ def test_sanitize_matches_brute_force(spark, odd_dir):
 def test_sanitize_edge_cases(spark):
     # Made-up sentences covering amounts, suffixes and money words.
     cases = ["Up $1,200.50 today", "about $2.5K more", "$3M and $4m", "margin of 3 and Profit",
-             "$200 more", "¥1,000 spent", "no amounts", "$1,2 odd", "revenue-led"]
+             "$200 more", "¥1,000 spent", "no amounts", "$1,2 odd", "revenue-led",
+             "$ 1.2345678", "$" + "9" * 40 + ".5K", "$0.5M", "$\t7,000k rise"]
     df = spark.createDataFrame([(c,) for c in cases], "t string")
     got = [r["o"] for r in df.select(markdown.sanitize(F.col("t")).alias("o")).collect()]
     assert got == [_brute_sanitize(c) for c in cases]
