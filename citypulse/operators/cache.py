@@ -9,26 +9,15 @@ misses are computed; the output flags which rows came from the cache.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CACHE_COLUMNS = ["cache_key", "tool_name", "params", "build_version", "result"]
 
-# Tools whose results are city-day fact domains, and the fact columns they return.
-TOOL_DOMAINS = {
-    "get_sales_context": ["total_sales", "store_count", "product_count", "active_product_count",
-                          "avg_sales_per_product"],
-    "get_inventory_context": ["avg_stockout_hours", "stockout_product_count",
-                              "stockout_product_rate", "severe_stockout_product_rate",
-                              "full_stockout_product_rate"],
-    "get_pricing_context": ["avg_discount", "min_discount", "discounted_product_rate",
-                            "deep_discounted_product_rate"],
-    "get_promotions_context": ["activity_product_count", "activity_product_rate",
-                               "activity_sales", "activity_sales_share"],
-    "get_calendar_weather_context": ["holiday_flag", "precpt", "avg_temperature", "avg_humidity",
-                                     "avg_wind_level"],
-}
+# The parameters that every tool takes.
+DAY_PARAMETERS = ("city_id", "dt")
 
 
 def cache_key(tool: Column, params: Column, build_version: str) -> Column:
@@ -36,31 +25,36 @@ def cache_key(tool: Column, params: Column, build_version: str) -> Column:
 
 
 def canonical_params(arguments: Column) -> Column:
-    """Parameters as canonical JSON: the city and date a tool call names."""
-    city = F.get_json_object(arguments, "$.city_id").try_cast("long")
-    day = F.get_json_object(arguments, "$.dt")
-    return F.to_json(F.struct(city.alias("city_id"), day.alias("dt")))
+    """All parameters of a tool call as JSON text, sorted by name; arguments that are no JSON
+    object count as none."""
+    given = F.array_sort(F.map_entries(F.from_json(arguments, "map<string,string>")))
+    single = F.filter(given, lambda e, i: (i == 0) | (F.get(given, i - 1)["key"] != e["key"]))
+    return F.coalesce(F.to_json(F.map_from_entries(single)), F.lit("{}"))
 
 
-def fact_tool_results(requests: DataFrame, facts: DataFrame) -> DataFrame:
-    """Compute fact-domain tool results for (cache_key, tool_name, params) requests.
+def per_day(rows: DataFrame) -> DataFrame:
+    """A result with several rows per city-day as one row with a sorted list of them."""
+    values = [c for c in rows.columns if c not in DAY_PARAMETERS]
+    return rows.groupBy(*DAY_PARAMETERS).agg(F.sort_array(F.collect_list(F.struct(*values))).alias("rows"))
 
-    Each request is joined to its city-day fact row and the tool's columns are returned as
-    JSON; a tool without a fact domain, or a missing row, gives a JSON error object.
+
+def tool_results(requests: DataFrame, tools: dict[str, DataFrame]) -> DataFrame:
+    """Look up (cache_key, tool_name, params) requests in the tools' results.
+
+    ``tools`` gives each tool's results for every city-day, one row each. The result is the row
+    as JSON. It is null for an unknown tool, a day without a result and a request with parameters
+    other than the city and the date, which these results do not answer.
     """
+    names = F.json_object_keys("params")
     keyed = requests.select(
         "cache_key", "tool_name", "params",
-        F.get_json_object("params", "$.city_id").try_cast("long").alias("city_id"),
+        F.when(F.size(F.array_except(names, F.lit(list(DAY_PARAMETERS)))) == 0,
+               F.get_json_object("params", "$.city_id").try_cast("long")).alias("city_id"),
         F.try_to_date(F.get_json_object("params", "$.dt")).alias("dt"))
-    joined = keyed.join(facts, ["city_id", "dt"], "left")
-    result = F.lit(None).cast("string")
-    for tool, cols in TOOL_DOMAINS.items():
-        result = F.when((F.col("tool_name") == tool) & F.col("total_sales").isNotNull(),
-                        F.to_json(F.struct("city_id", F.col("dt").cast("string").alias("dt"),
-                                           *cols))).otherwise(result)
-    error = F.to_json(F.struct(F.lit("no fact result for this tool and day").alias("error")))
-    return joined.select("cache_key", "tool_name", "params",
-                         F.coalesce(result, error).alias("result"))
+    found = [rows.select(F.lit(name).alias("tool_name"), *DAY_PARAMETERS,
+                         F.to_json(F.struct(*rows.columns)).alias("result")) for name, rows in tools.items()]
+    return (keyed.join(reduce(DataFrame.unionByName, found), ["tool_name", *DAY_PARAMETERS], "left")
+            .select("cache_key", "tool_name", "params", "result"))
 
 
 def cached_evidence(requests: DataFrame, cache: DataFrame | None, build_version: str,
@@ -68,7 +62,7 @@ def cached_evidence(requests: DataFrame, cache: DataFrame | None, build_version:
     """Answer ``requests`` (tool_name, params) from ``cache`` where possible.
 
     Returns the answered requests with a ``cache_hit`` flag, and the rows to add to the
-    cache (the computed misses).
+    cache: the computed misses that have a result. A request without one is asked again next time.
     """
     keyed = (requests.select("tool_name", "params").distinct()
              .withColumn("cache_key", cache_key(F.col("tool_name"), F.col("params"), build_version)))
@@ -84,6 +78,6 @@ def cached_evidence(requests: DataFrame, cache: DataFrame | None, build_version:
                             F.lit(True).alias("cache_hit"))
                 .unionByName(computed.select("cache_key", "tool_name", "params", "result",
                                              F.lit(False).alias("cache_hit"))))
-    new_rows = computed.select("cache_key", "tool_name", "params",
+    new_rows = computed.filter("result IS NOT NULL").select("cache_key", "tool_name", "params",
                                F.lit(build_version).alias("build_version"), "result")
     return answered, new_rows

@@ -57,9 +57,7 @@ def tag_holidays(dates: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def calendar_facts(facts: DataFrame, holidays: DataFrame) -> DataFrame:
     """Per city-day: holiday flag, weekday name, weekend flag and inferred holiday name."""
-    names = tag_holidays(facts, holidays)
-    return (facts.select("city_id", "dt", "holiday_flag")
-            .join(names, "dt", "left")
+    return (tag_dates(facts.select("city_id", "dt", "holiday_flag"), holidays)
             .select("city_id", "dt", "holiday_flag",
                     weekday_name(F.col("dt")).alias("weekday"),
                     is_weekend(F.col("dt")).alias("is_weekend"),

@@ -86,7 +86,8 @@ def city_day_facts(current: DataFrame, scoped: DataFrame | None = None) -> DataF
              .alias(f"__hr{h:02d}") for h in range(HOURS)]
     stores = ((scoped if scoped is not None else current).select(*KEY, "store_id").distinct()
               .groupBy(*KEY).agg(F.count(F.lit(1)).alias("store_count")))
-    facts = current.groupBy(*KEY).agg(*aggs).join(stores, KEY)
+    # a left join on the grouped keys: Spark drops it where store_count is not used
+    facts = current.groupBy(*KEY).agg(*aggs).join(stores, KEY, "left")
     rows = F.col("product_count")
     return facts.select(
         *KEY,

@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citypulse.functions.numeric import global_row_number
 from citypulse.functions.text import strip_ws
 from citypulse.operators.signals import TRIGGERED
 
@@ -63,13 +64,13 @@ def outcome_feed(current: DataFrame, city: int = 0,
                  pin_date: _dt.date | str = "2024-05-01") -> DataFrame:
     """A city's outcomes, those of ``pin_date`` first, then newest date first.
 
-    The ordering window is partitioned by city and runs over that city's outcomes only.
+    The numbering is spread over tasks, so a city may have any number of outcomes.
     """
     pin = F.lit(str(pin_date)).cast("date")
     rows = current.filter(F.col("city_id") == city)
-    w = Window.partitionBy("city_id").orderBy((F.col("dt") != pin).asc(), F.col("dt").desc(),
-                                              F.col("generated_at").desc(), F.col("run_id"))
-    return rows.select(F.row_number().over(w).alias("position"), "run_id", "dt", "headline")
+    order = [(F.col("dt") != pin).asc(), F.col("dt").desc(), F.col("generated_at").desc(), F.col("run_id")]
+    ranked = global_row_number(rows.select("run_id", "dt", "headline", "generated_at"), order, "position")
+    return ranked.select("position", "run_id", "dt", "headline")
 
 
 def recent_activity(run_log: DataFrame, completions: DataFrame, lessons: DataFrame,
@@ -194,16 +195,21 @@ def sequence_events(run_log: DataFrame) -> DataFrame:
 
 
 def memory_as_of(signals: DataFrame, lessons: DataFrame, limit: int = MEMORY_LIMIT) -> DataFrame:
-    """Each triggered city-day with the run ids of its city's last ``limit`` earlier lessons.
+    """Each triggered city-day with the run ids of its city's last ``limit`` earlier lessons."""
+    return lessons_before(signals.filter(F.col("signal_label").isin(*TRIGGERED)), lessons, limit)
 
-    An as-of join without pairing every signal with every lesson: signals and lessons of a
-    city are put in one date order (lessons after signals on the same date, so only strictly
-    earlier lessons count) and a running count gives each signal the index of the last lesson
+
+def lessons_before(days: DataFrame, lessons: DataFrame, limit: int = MEMORY_LIMIT) -> DataFrame:
+    """Each city-day of ``days`` with the run ids of its city's last ``limit`` earlier lessons.
+
+    An as-of join without pairing every day with every lesson: days and lessons of a
+    city are put in one date order (lessons after days on the same date, so only strictly
+    earlier lessons count) and a running count gives each day the index of the last lesson
     before it. The wanted lessons are then the ``limit`` indexes up to that one, fetched by
     an equi-join on (city, index).
     """
-    days = signals.filter(F.col("signal_label").isin(*TRIGGERED)).select("city_id", "dt")
-    # no signal sees more than ``limit`` lessons of one date, so a city's window is bounded by the calendar
+    days = days.select("city_id", "dt")
+    # no day sees more than ``limit`` lessons of one date, so a city's window is bounded by the calendar
     newest = Window.partitionBy("city_id", "dt").orderBy(
         F.col("created_at").cast("timestamp").desc(), F.col("run_id").desc())
     lessons = lessons.withColumn("newest", F.row_number().over(newest)).filter(F.col("newest") <= limit)

@@ -40,6 +40,15 @@ DRIVER_ACTIONS = {
     "avg_temperature": "Check whether temperature-related demand shifts repeat on similar days",
 }
 DEFAULT_OWNER = "analytics"
+# The figures that a ledger item quotes for each evidence domain.
+DOMAIN_FIGURES = {
+    "statistics": ("deviation_pct", "priority_score"),
+    "sales": ("total_sales", "active_product_count"),
+    "calendar": ("holiday_flag",),
+    "inventory": ("stockout_product_rate", "avg_stockout_hours"),
+    "pricing": ("avg_discount", "discounted_product_rate"),
+    "promotions": ("activity_product_rate", "activity_sales_share"),
+}
 REVIEW_HORIZON = "2 weeks"
 INSUFFICIENT = "insufficient evidence"
 GAP_WORDS = {
@@ -126,21 +135,31 @@ def compose_briefs(findings: DataFrame, gaps: DataFrame, memory: DataFrame) -> D
         unknowns.alias("unknowns"),
         caveats.alias("caveats"))
     return joined.select("city_id", "dt", "signal_label", "signal_strength", "priority_score",
-                         "findings", F.coalesce("gaps", F.array().cast("array<string>")).alias("gaps"),
+                         "deviation_pct", "findings", F.coalesce("gaps", F.array().cast("array<string>")).alias("gaps"),
                          "ceiling",
                          F.coalesce("prior_lessons", F.array().cast("array<string>"))
                          .alias("prior_lessons"),
                          brief.alias("brief"))
 
 
-def ledger_items(domains: Column, findings: Column) -> Column:
-    """One observation per examined domain (news is external), then one inference per
-    agreeing finding; ids ev_001 upward."""
+def domain_figures(columns: list[str]) -> Column:
+    """Map from evidence domain to its figures of the day in words, from those of ``columns``."""
+    def words(name: str) -> Column:
+        value = F.col(name) if name == "holiday_flag" else F.round(F.col(name), 4)
+        return F.concat(F.lit(name.replace("_", " ") + " "), F.coalesce(value.cast("string"), F.lit("not known")))
+    return F.create_map(*[x for domain, names in DOMAIN_FIGURES.items() for x in (
+        F.lit(domain), F.concat_ws(", ", *[words(n) for n in names if n in columns]))])
+
+
+def ledger_items(domains: Column, findings: Column, figures: Column) -> Column:
+    """One observation per examined domain (news is external) with its figures, then one
+    inference per agreeing finding; ids ev_001 upward."""
     observed = F.transform(domains, lambda d: F.struct(
         d.alias("source"),
         F.concat(F.lit("get_"), d, F.lit("_context")).alias("tool_name"),
         F.when(d == "news", "external").otherwise("observation").alias("evidence_type"),
-        F.concat(F.lit("Examined the "), d, F.lit(" facts of the day")).alias("summary")))
+        F.coalesce(F.concat(d, F.lit(": "), figures[d]),
+                   F.concat(F.lit("Stored "), d, F.lit(" results cover the day"))).alias("summary")))
     inferred = F.transform(F.filter(findings, lambda f: f["agrees"]), lambda f: F.struct(
         f["driver"].alias("source"),
         F.lit(None).cast("string").alias("tool_name"),
@@ -163,17 +182,21 @@ def _calibrated(confidence: Column, inferences: Column) -> Column:
             .otherwise("low"))
 
 
-def investigate(briefs: DataFrame, domains: DataFrame, batch_id: str) -> DataFrame:
+def investigate(briefs: DataFrame, domains: DataFrame, facts: DataFrame, batch_id: str) -> DataFrame:
     """An audited outcome and a lesson for every composed brief.
 
     The brief's confidence was already lowered to what its inference items support, so the
-    calibration audit holds. ``domains`` lists (city_id, dt, domain) rows. Each outcome gets a run id made of the
+    calibration audit holds. ``domains`` lists (city_id, dt, domain) rows and ``facts`` holds
+    the city-day figures that the evidence items quote. Each outcome gets a run id made of the
     batch id, city and date, so rerunning a batch reproduces the same ids.
     """
     dom = domains.groupBy("city_id", "dt").agg(F.sort_array(F.collect_list("domain")).alias("domains"))
-    base = briefs.join(dom, ["city_id", "dt"], "left").withColumn(
+    quoted = {n for names in DOMAIN_FIGURES.values() for n in names}
+    rows = briefs.join(dom, ["city_id", "dt"], "left").join(
+        facts.select("city_id", "dt", *sorted(quoted & set(facts.columns))), ["city_id", "dt"], "left")
+    base = rows.withColumn(
         "evidence", ledger_items(F.coalesce("domains", F.array().cast("array<string>")),
-                                 F.col("findings")))
+                                 F.col("findings"), domain_figures(rows.columns)))
     n_items = F.size("evidence")
     n_inf = F.size(F.filter("evidence", lambda e: e["evidence_type"] == "inference"))
     n_ext = F.size(F.filter("evidence", lambda e: e["evidence_type"] == "external"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citypulse.sources.panel import DEFAULT_CITIES, HOURS, REQUIRED_COLUMNS, strict_date
+from citypulse.sources.panel import DEFAULT_CITIES, HOURS, strict_date
 
 SIGNAL_LABELS = ("drop", "lift", "neutral", "insufficient_history")
 CONFIDENCE_LEVELS = ("low", "medium", "high")
@@ -20,12 +20,6 @@ ALIGNMENT_LABELS = ("aligned", "partial", "misaligned")
 EXPECTED_DAYS = 90
 
 
-def missing_columns(panel: DataFrame) -> list[str]:
-    """Required panel columns absent from the input (a schema check, no data is read)."""
-    present = set(panel.columns)
-    return [c for c in REQUIRED_COLUMNS if c not in present]
-
-
 def panel_problems(cities=DEFAULT_CITIES) -> Column:
     """Sorted names of the input rules a raw panel row breaks (empty when none)."""
     def hourly(col: str, null_name: str, bad_name: str) -> list[Column]:

@@ -21,7 +21,8 @@ def _gaps(spark, base, fact_rows, findings):
 
 
 def driver_findings(spark, base):
-    return evidence.driver_findings(city_day_facts(spark, base), signal_table(spark, base))
+    fact_rows = stored_facts(spark, base)
+    return evidence.driver_findings(fact_rows, signal_table(spark, base, fact_rows=fact_rows))
 
 
 def evidence_gaps(spark, base):
@@ -30,7 +31,8 @@ def evidence_gaps(spark, base):
 
 
 def relevant_domains(spark, base):
-    return evidence.relevant_domains(city_day_facts(spark, base), signal_table(spark, base),
+    fact_rows = stored_facts(spark, base)
+    return evidence.relevant_domains(fact_rows, signal_table(spark, base, fact_rows=fact_rows),
                                      read_table(spark, base, "news_events"))
 
 

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from citypulse.operators import (cache, evidence, generation, grounding, history,
-                                 investigation, profiles, segments)
+from citypulse.operators import (baselines, cache, calendar, context, evidence, facts, generation,
+                                 grounding, history, intraday, investigation, profiles, segments,
+                                 signals as signal_rules)
 from citypulse.plans.evidence_jobs import _findings, _gaps
 from citypulse.plans.jobs import signal_table, stored_facts
 from citypulse.session import job_folder, materialize
@@ -36,7 +37,7 @@ def compose_briefs(spark, base):
 def investigate(spark, base, batch_id: str = DEFAULT_BATCH):
     briefs, fact_rows, signals = _briefs(spark, base)
     domains = evidence.relevant_domains(fact_rows, signals, read_table(spark, base, "news_events"))
-    return investigation.investigate(briefs, domains, batch_id)
+    return investigation.investigate(briefs, domains, fact_rows, batch_id)
 
 
 def grounding_context(spark, base):
@@ -65,15 +66,38 @@ def _tool_requests(memos, first_round_only: bool):
                         cache.canonical_params(F.col("c.arguments")).alias("params"))
 
 
+def evidence_tools(spark, base, fact_rows):
+    """What each evidence tool answers, for every city-day at once, with its default settings."""
+    daily = facts.daily_sales(fact_rows)
+    signals = signal_table(spark, base, fact_rows=fact_rows)
+    cal = calendar.calendar_facts(fact_rows, read_table(spark, base, "holiday_ranges"))
+    return {
+        "get_sales_context": baselines.sales_context(facts.sales_facts(fact_rows)),
+        "get_inventory_context": context.inventory_context(fact_rows),
+        "get_pricing_context": context.pricing_context(fact_rows),
+        "get_promotions_context": context.promotions_context(fact_rows),
+        "get_calendar_weather_context": context.calendar_weather_context(cal, fact_rows),
+        "get_intraday_profile": cache.per_day(intraday.intraday_profile(fact_rows)),
+        "detect_intraday_shift": cache.per_day(intraday.intraday_shift(fact_rows)),
+        "compare_recent_baseline": baselines.recent_baseline(daily),
+        "compare_same_weekday_baseline": baselines.same_weekday_baseline(daily),
+        "run_stat_analysis": baselines.period_changes(daily),
+        "get_signal_evidence": signal_rules.signal_evidence(signals, signals),
+        "get_memory_context": history.lessons_before(daily, read_table(spark, base, "lessons")),
+        "search_external_events": cache.per_day(history.attach_external_events(
+            read_table(spark, base, "news_events"))),
+    }
+
+
 def cached_evidence(spark, base, build_version: str = DEFAULT_BUILD):
     """Answer the first round's tool calls into an empty cache, then all rounds' calls:
     the second pass computes only what the first did not."""
     root = job_folder(spark, "evidence-cache")
     memos = read_table(spark, base, "analyst_memos")
-    fact_rows = stored_facts(spark, base)
+    tools = evidence_tools(spark, base, stored_facts(spark, base))
 
     def compute(misses):
-        return cache.fact_tool_results(misses, fact_rows)
+        return cache.tool_results(misses, tools)
 
     _, first = cache.cached_evidence(_tool_requests(memos, True), None, build_version, compute)
     tables.append(root, first)
@@ -86,7 +110,8 @@ def cached_evidence(spark, base, build_version: str = DEFAULT_BUILD):
 
 def record_investigations(spark, investigations, root: str):
     """Append each investigation's outcome, evidence items and lesson to append-only logs
-    under ``root`` (``outcomes``, ``evidence_items``, ``lessons``)."""
+    under ``root`` (``outcomes``, ``evidence_items``, ``lessons``). Runs that a log already
+    holds are not added again."""
     outcomes = investigations.select(
         "run_id", "city_id", "dt", "signal_label", "confidence", "headline",
         F.lit("completed").alias("status"), "brief", "brief_markdown", "audit_score",
@@ -97,7 +122,7 @@ def record_investigations(spark, investigations, root: str):
                                     F.col("lesson.content").alias("content"),
                                     F.col("lesson.influence_score").alias("influence_score"))
     for name, rows in (("outcomes", outcomes), ("evidence_items", items), ("lessons", lessons)):
-        tables.append(f"{root}/{name}", rows)
+        tables.append_new(spark, f"{root}/{name}", rows, ["run_id"])
 
 
 def append_records(spark, base, batch_id: str = DEFAULT_BATCH):

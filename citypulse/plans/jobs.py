@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from citypulse.operators import baselines, calendar, facts, signals
 from citypulse.sources.panel import current_rows, read_panel, scoped_rows, table_path
-from citypulse.session import materialize
+from citypulse.session import job_folder, materialize
+from citypulse.sources import tables
 from citypulse.sources.records import read_table
 
 DEFAULT_BUILD_VERSION = "build-0001"
@@ -119,7 +120,14 @@ def sales_context(spark, base, history_days: int = 14):
 # ---- signals -----------------------------------------------------------------------------
 
 def build_signals(spark, base, build_version: str = DEFAULT_BUILD_VERSION):
-    return signal_table(spark, base, build_version)
+    """Compute all signals, replace the stored signals table with them and return its rows."""
+    return write_signals(spark, signal_table(spark, base, build_version), job_folder(spark, "signals"))
+
+
+def write_signals(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """Replace the signals table at ``root`` as a whole; refuses to replace it with no rows."""
+    version = tables.replace_table(spark, root, rows, allow_empty=False)
+    return spark.read.parquet(version)
 
 
 def triggered_days_by_priority(spark, base):
@@ -162,7 +170,7 @@ def promotions_context(spark, base):
 
 def calendar_weather_context(spark, base):
     from citypulse.operators import context
-    rows = city_day_facts(spark, base)
+    rows = stored_facts(spark, base)
     cal = calendar.calendar_facts(rows, read_table(spark, base, "holiday_ranges"))
     return context.calendar_weather_context(cal, rows)
 

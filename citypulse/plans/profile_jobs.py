@@ -38,7 +38,8 @@ def density_tiers(spark, base, high: int = profiles.DENSITY_HIGH, low: int = pro
 
 
 def city_quantiles(spark, base):
-    return profiles.city_quantiles(_daily(spark, base))
+    # quartiles, weekday means and the index each read the daily totals: store them once
+    return profiles.city_quantiles(materialize(_daily(spark, base)))
 
 
 def city_overview(spark, base):

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from citypulse.operators import (audits, history, ledger, markdown, responses)
 from citypulse.plans.jobs import signal_table
+from citypulse.session import materialize
 from citypulse.sources.records import current_outcomes, read_table
 
 
@@ -114,7 +115,7 @@ def sequence_events(spark, base):
 
 
 def memory_as_of(spark, base, limit: int = history.MEMORY_LIMIT):
-    return history.memory_as_of(signal_table(spark, base), read_table(spark, base, "lessons"), limit)
+    return history.memory_as_of(materialize(signal_table(spark, base)), read_table(spark, base, "lessons"), limit)
 
 
 def scenario_agreement(spark, base):

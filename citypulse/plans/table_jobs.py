@@ -39,15 +39,13 @@ def build_city_day_tables(spark: SparkSession, panel_path: str, holidays_path: s
                           expected_days: int = validation.EXPECTED_DAYS) -> BuildReport:
     """Read, validate and roll up the raw panel, then write the seven city-day tables.
 
-    The panel is read with its declared schema. Rows with malformed dates are written to a
+    The panel is read with its declared schema; one that lacks columns or has no valid row in
+    ``cities`` is refused. Rows with malformed dates are written to a
     quarantine table. The six fact domains come from one aggregation, which is written
     once; the seven tables are then projections of that small stored result, so the raw
     panel is scanned for the roll-up only once. Row counts come from the written tables.
     """
     panel = read_panel(spark, panel_path)
-    missing = validation.missing_columns(panel)
-    if missing:
-        raise ValueError(f"panel is missing required columns: {missing}")
     health = validation.panel_health(panel).first().asDict()
     quarantine = f"{out_root}/quarantine_bad_dates"
     tables.replace_table(spark, quarantine,
@@ -55,7 +53,8 @@ def build_city_day_tables(spark: SparkSession, panel_path: str, holidays_path: s
     wide_root = f"{out_root}/city_day_facts"
     wide_version = tables.replace_table(spark, wide_root,
                                         facts.city_day_facts(current_rows(panel, cities),
-                                                             scoped_rows(panel, cities)))
+                                                             scoped_rows(panel, cities)),
+                                        allow_empty=False)
     wide = spark.read.parquet(wide_version)
     coverage = validation.validate_coverage(wide, expected_days).first().asDict()
     holidays = spark.read.parquet(holidays_path)
@@ -171,8 +170,9 @@ def validate_panel(spark, base):
 
 
 def validate_coverage(spark, base, expected_days: int = validation.EXPECTED_DAYS):
-    from citypulse.sources.panel import load_current_panel
-    return validation.validate_coverage(load_current_panel(spark, base), expected_days)
+    """Date coverage of the panel; repeated deliveries add no dates, so they may stay in."""
+    panel = read_panel(spark, table_path(base, "store_panel"))
+    return validation.validate_coverage(scoped_rows(panel), expected_days)
 
 
 def validate_records(spark, base):

@@ -53,8 +53,21 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def missing_columns(panel: DataFrame) -> list[str]:
+    """Required panel columns absent from the input (a schema check, no data is read)."""
+    present = set(panel.columns)
+    return [c for c in REQUIRED_COLUMNS if c not in present]
+
+
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw panel Parquet with the declared schema (no inference)."""
+    """Read raw panel Parquet with the declared schema.
+
+    The declared schema would read a column that the files lack as null, so the files' own
+    schema is checked first; a panel without all required columns is refused.
+    """
+    missing = missing_columns(spark.read.parquet(path))
+    if missing:
+        raise ValueError(f"panel is missing required columns: {missing}")
     return spark.read.schema(PANEL_SCHEMA).parquet(path)
 
 

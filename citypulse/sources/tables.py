@@ -1,18 +1,19 @@
 """Stored tables: staged replacement, keyed upserts and appends on Parquet folders.
 
 A table is a folder of versions. A write never touches the version being read: the new
-rows go to a fresh version folder whose name starts with the write time, and only after
-that write succeeds is one line naming it appended to the table's pointer log. Readers take
-the greatest name in the log, so a job that fails mid-write leaves the previous version
+rows go to a fresh version folder, numbered one above the current one, and only after that
+write succeeds is one line naming it appended to the table's pointer log. A write is refused
+if another one has finished since it started. Readers take the greatest name in the log, so a job that fails mid-write leaves the previous version
 current, nothing is ever deleted or overwritten in place, and a retried task only rewrites
 its own files of the new version.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,15 +24,20 @@ def _pointer_path(root: str) -> str:
     return f"{root.rstrip('/')}/{POINTER}"
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the table's current version, or None if the table has none yet."""
+def _if_present(read: Callable[[str], DataFrame], path: str) -> DataFrame | None:
+    """What ``read`` gives for ``path``, or None if there is no such path yet."""
     try:
-        row = spark.read.text(_pointer_path(root)).agg(F.max("value").alias("v")).first()
-    except Exception as err:  # the pointer log does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        return read(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return row["v"] if row else None
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Path of the table's current version, or None if the table has none yet."""
+    log = _if_present(spark.read.text, _pointer_path(root))
+    return None if log is None else log.agg(F.max("value").alias("v")).first()["v"]
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
@@ -40,13 +46,27 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def replace_table(spark: SparkSession, root: str, df: DataFrame,
-                  partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and make it current."""
-    version = f"{root.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+                  partition_by: list[str] | None = None, allow_empty: bool = True) -> str:
+    """Write ``df`` as a new version of the table at ``root`` and make it current.
+
+    Without ``allow_empty``, a result without rows is refused and the old version stays.
+    """
+    return _publish(spark, root, df, current_version(spark, root), partition_by, allow_empty)
+
+
+def _publish(spark: SparkSession, root: str, df: DataFrame, before: str | None,
+             partition_by: list[str] | None = None, allow_empty: bool = True) -> str:
+    """Write the version that follows ``before``, which must still be current at the end."""
+    number = int(before.rsplit("/v-", 1)[1].split("-")[0]) + 1 if before else 1
+    version = f"{root.rstrip('/')}/v-{number:020d}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
+    if not allow_empty and spark.read.schema(df.schema).parquet(version).isEmpty():
+        raise ValueError(f"no rows to store at {root}")
+    if current_version(spark, root) != before:
+        raise RuntimeError(f"another job has replaced the table at {root}; run this one again")
     (spark.createDataFrame([(version,)], "path string").coalesce(1)
      .write.mode("append").text(_pointer_path(root)))
     return version
@@ -65,9 +85,10 @@ def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str],
 
     Returns the table's new current version.
     """
-    existing = read_current(spark, root)
+    before = current_version(spark, root)
+    existing = spark.read.parquet(before) if before else None
     merged = updates if existing is None else existing.unionByName(updates.select(existing.columns))
-    version = replace_table(spark, root, latest_by_key(merged, keys, order))
+    version = _publish(spark, root, latest_by_key(merged, keys, order), before)
     return spark.read.parquet(version)
 
 
@@ -80,16 +101,23 @@ def append(root: str, rows: DataFrame) -> None:
     rows.write.mode("append").parquet(f"{root.rstrip('/')}/data")
 
 
+def append_new(spark: SparkSession, root: str, rows: DataFrame, keys: list[str]) -> None:
+    """Append the rows whose ``keys`` the log does not hold, so a repeated delivery adds nothing."""
+    held = _if_present(spark.read.parquet, f"{root.rstrip('/')}/data")
+    append(root, rows if held is None else rows.join(held.select(*keys).distinct(), keys, "left_anti"))
+
+
 def upsert_replace(spark: SparkSession, root: str, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Replace the table's rows that share ``keys`` with ``rows`` and insert the rest.
 
     Returns the table's new current version.
     """
-    existing = read_current(spark, root)
-    if existing is None:
+    before = current_version(spark, root)
+    if before is None:
         merged = rows
     else:
+        existing = spark.read.parquet(before)
         kept = existing.join(rows.select(*keys).distinct(), keys, "left_anti")
         merged = kept.unionByName(rows.select(existing.columns))
-    version = replace_table(spark, root, merged)
+    version = _publish(spark, root, merged, before)
     return spark.read.parquet(version)

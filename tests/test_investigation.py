@@ -7,15 +7,17 @@ exact round trip, or the invariants its description promises.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from decimal import Decimal, getcontext
 
+import pytest
 from pyspark.sql import functions as F
 
 from citypulse.operators import cache, generation, markdown
 from citypulse.plans import investigation_jobs as jobs
 from citypulse.plans import record_jobs
-from citypulse.plans.jobs import signal_table
+from citypulse.plans.jobs import signal_table, stored_facts
 from tests.conftest import spark_rows
 
 
@@ -90,7 +92,41 @@ def test_cache_computes_only_misses(spark, sf_small):
     every = {(r["tool_name"], r["params"]) for r in spark_rows(calls)}
     assert {(r["tool_name"], r["params"]) for r in answered} == every
     for r in answered:
-        assert r["cache_hit"] == ((r["tool_name"], r["params"]) in first)
+        known = (r["tool_name"], r["params"]) in first and r["result"] is not None
+        assert r["cache_hit"] == known
+
+
+def test_every_tool_answers_from_its_own_operator(spark, sf_small):
+    facts = stored_facts(spark, sf_small)
+    tools = jobs.evidence_tools(spark, sf_small, facts)
+    news = spark.read.parquet(f"{sf_small}/news_events.parquet").select("city_id", "dt").join(facts, ["city_id", "dt"]).first()
+    day = {"city_id": news["city_id"], "dt": str(news["dt"])} if news else None
+    base = day or {"city_id": facts.first()["city_id"], "dt": str(facts.first()["dt"])}
+    calls = [(name, json.dumps(base)) for name in tools]
+    # Made-up calls that no stored result answers: another setting, no city, broken JSON.
+    odd = [json.dumps(base | {"window": 14}), json.dumps({"city_id": "x", "dt": base["dt"]}), "{broken"]
+    df = spark.createDataFrame(calls + [("compare_recent_baseline", a) for a in odd], "tool_name string, arguments string")
+    asked = df.select(F.monotonically_increasing_id().cast("string").alias("cache_key"), "tool_name",
+                      cache.canonical_params(F.col("arguments")).alias("params"))
+    got = spark_rows(cache.tool_results(asked, tools))
+    assert len(got) == len(calls) + 3
+    answered = {r["tool_name"]: json.loads(r["result"]) for r in got if r["result"]}
+    assert len(tools) == 13 and set(tools) - set(answered) <= (set() if day else {"search_external_events"})
+    assert all(r["city_id"] == base["city_id"] and r["dt"] == base["dt"] for r in answered.values())
+    assert sum(r["result"] is None for r in got) == 3 + len(set(tools) - set(answered))
+    baseline = facts.filter((F.col("city_id") == base["city_id"]) & (F.col("dt") < base["dt"])).orderBy(F.desc("dt")).limit(7)
+    mean = baseline.agg(F.avg("total_sales")).first()[0]
+    assert answered["compare_recent_baseline"].get("baseline") == (pytest.approx(mean) if mean is not None else None)
+
+
+def test_evidence_quotes_the_figures_of_the_day(spark, sf_small):
+    totals = {(r["city_id"], r["dt"]): r["total_sales"] for r in stored_facts(spark, sf_small).collect()}
+    for r in spark_rows(jobs.investigate(spark, sf_small)):
+        for item in r["evidence"]:
+            assert "null" not in item["summary"]
+            if item["source"] == "sales":
+                quoted = float(re.search(r"total sales ([-0-9.E]+)", item["summary"])[1])
+                assert quoted == pytest.approx(totals[r["city_id"], r["dt"]], abs=1e-4)
 
 
 def _brute_sanitize(text: str) -> str:

@@ -67,3 +67,20 @@ def test_fact_aggregation_shuffles_city_days_only(spark, sf_small):
     for ln in plan.splitlines():
         if "HashAggregate(keys=[city_id" in ln and "store_id" in ln.split("functions")[0]:
             assert "sum(" not in ln
+
+
+@pytest.mark.parametrize("job", [jobs.expected_sales, jobs.calendar_facts, jobs.inventory_facts,
+                                 profile_jobs.trigger_rates, profile_jobs.holiday_calendar],
+                         ids=lambda j: j.__name__)
+def test_panel_is_scanned_and_deduplicated_once(spark, sf_small, job):
+    """The store count, which these jobs do not use, leaves no second scan behind."""
+    plan = plan_text(job(spark, sf_small), "simple")
+    assert plan.count("store_panel") == 1
+    assert plan.count("Exchange hashpartitioning(store_id") == 1
+
+
+@pytest.mark.parametrize("job", [evidence_jobs.driver_findings, evidence_jobs.relevant_domains,
+                                 profile_jobs.city_quantiles, record_jobs.memory_as_of,
+                                 jobs.calendar_weather_context], ids=lambda j: j.__name__)
+def test_jobs_with_several_branches_start_from_stored_rows(spark, sf_small, job):
+    assert "store_panel" not in plan_text(job(spark, sf_small), "simple")

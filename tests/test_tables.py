@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from citypulse.plans import table_jobs as jobs
 from citypulse.plans import table_sql as q
+from citypulse.plans.jobs import signal_table, write_signals
 from citypulse.session import job_folder
 from citypulse.sources import tables
+from citypulse.sources.panel import read_panel
 from tests.conftest import assert_rows_match, duck_rows, spark_rows
 
 CASES = [
@@ -66,3 +68,44 @@ def test_upsert_is_idempotent_and_order_free(spark, sf_small):
     ra = sorted(map(str, spark_rows(tables.read_current(spark, a))))
     rb = sorted(map(str, spark_rows(tables.read_current(spark, b))))
     assert ra == rb
+
+
+def test_panel_without_a_required_column_is_refused(spark, sf_small):
+    path = job_folder(spark, "t-panel")
+    spark.read.parquet(f"{sf_small}/store_panel.parquet").drop("discount", "hours_sale").write.parquet(path)
+    with pytest.raises(ValueError, match="hours_sale.*discount"):
+        read_panel(spark, path)
+
+
+def test_build_refuses_a_panel_without_rows_in_scope(spark, sf_small):
+    with pytest.raises(ValueError, match="no rows"):
+        jobs.build_city_day_tables(spark, f"{sf_small}/store_panel.parquet", f"{sf_small}/holiday_ranges.parquet",
+                                   job_folder(spark, "t-build"), cities=(-5,))
+
+
+def test_signals_table_is_replaced_as_a_whole(spark, sf_small):
+    root = job_folder(spark, "t-signals")
+    rows = signal_table(spark, sf_small)
+    write_signals(spark, rows, root)
+    write_signals(spark, rows.filter("city_id = 4"), root)
+    assert {r["city_id"] for r in spark_rows(tables.read_current(spark, root))} == {4}
+    with pytest.raises(ValueError, match="no rows"):
+        write_signals(spark, rows.filter("city_id = -5"), root)
+    assert not tables.read_current(spark, root).isEmpty()
+
+
+def test_a_write_is_refused_if_the_table_has_moved_on(spark):
+    root = job_folder(spark, "t-moved")
+    before = tables.current_version(spark, root)
+    tables.replace_table(spark, root, spark.range(3))
+    with pytest.raises(RuntimeError, match="another job"):
+        tables._publish(spark, root, spark.range(9), before)
+    tables.replace_table(spark, root, spark.range(5))
+    assert tables.read_current(spark, root).count() == 5
+
+
+def test_repeated_append_adds_nothing(spark):
+    root = job_folder(spark, "t-log")
+    for rows in (spark.range(3), spark.range(3), spark.range(5)):
+        tables.append_new(spark, root, rows, ["id"])
+    assert sorted(r["id"] for r in spark.read.parquet(f"{root}/data").collect()) == [0, 1, 2, 3, 4]
