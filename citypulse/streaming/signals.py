@@ -70,9 +70,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: S
         return
     city_ids = sorted(r["city_id"] for r in keys.select("city_id").distinct().collect())
     raw = (spark.read.schema(RAW_STORE_SCHEMA).parquet(store.raw)
-           .filter(F.col("day").isin(days)).drop("day", "batch_id"))
-    fresh = (facts.city_day_facts(current_rows(raw, cities), scoped_rows(raw, cities))
-             .join(F.broadcast(keys), ["city_id", "dt"], "left_semi"))
+           .filter(F.col("day").isin(days))
+           .join(F.broadcast(keys.withColumnRenamed("dt", "day")), ["city_id", "day"], "left_semi")
+           .drop("day", "batch_id"))
+    fresh = facts.city_day_facts(current_rows(raw, cities), scoped_rows(raw, cities))
     fact_table = tables.upsert_replace(spark, store.facts, fresh, ["city_id", "dt"])
     keys.unpersist()
 
