@@ -44,8 +44,9 @@ def repeated_chunks(documents: DataFrame, mean_lines: int = MEAN_LINES) -> DataF
     few = repeated.count() <= BROADCAST_CHUNKS
     found = stored(rows.join(F.broadcast(repeated) if few else repeated, "hash"), "chunk-occurrences")
     firsts = found.groupBy("hash").agg(F.min(place).alias("first"), F.min("chunk").alias("low"), F.max("chunk").alias("high"))
+    firsts = firsts.where("low = high").select("hash", "first")
     spare = (found.select("hash", "doc_id", "version", "start", "length")
-             .join(firsts.where("low = high").select("hash", "first"), "hash").where(~place.eqNullSafe(F.col("first"))))
+             .join(F.broadcast(firsts) if few else firsts, "hash").where(~place.eqNullSafe(F.col("first"))))
     return spare.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "length")).alias("removed"))
 
 
