@@ -1,8 +1,8 @@
 """Removing blocks of lines that other documents, or the same one, already hold.
 
-Documents are cut into chunks of lines where a rolling hash over two neighbouring lines says so.
-A cut depends only on the lines beside it, so a shared block is cut alike wherever it stands. Of
-equal chunks of two or more lines only the first one stays.
+A block is two or more neighbouring lines, blank ones not counted. Any such block is a chain of line
+pairs, so it is found by its pairs: a line goes if it stands in a pair that occurs earlier. That
+finds every repeated block whole, of whatever length and wherever it begins.
 """
 
 from __future__ import annotations
@@ -12,46 +12,50 @@ from pyspark.sql import functions as F
 
 from citypulse.llm.storage import stored
 
-MEAN_LINES = 4
-# Above this many repeated chunks their hashes are joined in a shuffle instead of being broadcast.
-BROADCAST_CHUNKS = 1_000_000
+# Above this many repeated pairs their hashes are joined in a shuffle instead of being broadcast.
+BROADCAST_PAIRS = 1_000_000
 
 
-def _chunks(lines: Column, mean_lines: int) -> Column:
-    """The chunks of an array of lines as (start, length); a cut lies before line ``start``."""
-    last = F.size(lines)
-    inner = F.filter(F.sequence(F.lit(0), last), lambda i: (i == 0) | (i == last) | (
-        F.pmod(F.xxhash64(F.get(lines, i - 1), F.get(lines, i)), F.lit(mean_lines)) == 0))
-    return F.transform(F.slice(inner, 1, F.size(inner) - 1),
-                       lambda start, k: F.struct(start.alias("start"), (F.get(inner, k + 1) - start).alias("length")))
+def _pairs(documents: DataFrame, *, with_text: bool) -> DataFrame:
+    """Each pair of neighbouring lines that are not blank: doc_id, version, start, end, hash and, if asked for, text."""
+    def pair(start: Column, k: Column) -> Column:
+        end = F.get("filled", k + 1)
+        first, second = F.get("lines", start), F.get("lines", end)
+        text = [F.concat(first, F.lit("\n"), second).alias("pair")] if with_text else []
+        return F.struct(start.alias("start"), end.alias("end"), F.xxhash64(first, second).alias("hash"), *text)
+
+    rows = documents.where("text IS NOT NULL").select(
+        "doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("lines"))
+    rows = rows.withColumn("filled", F.filter(F.sequence(F.lit(0), F.size("lines") - 1),
+                                              lambda i: F.get("lines", i).rlike(r"\S") & (F.size("lines") > 1)))
+    starts = F.slice("filled", 1, F.greatest(F.size("filled") - 1, F.lit(0)))
+    return rows.select("doc_id", "version", F.inline(F.transform(starts, pair)))
 
 
-def repeated_chunks(documents: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
+def repeated_blocks(documents: DataFrame) -> DataFrame:
     """Per document with repeats: doc_id, version (a hash of its text) and the removed line ranges.
 
-    Chunks are grouped by hash; then their bytes are compared, and a group whose bytes differ is
-    left alone.
+    Ranges are (start, end), both included, and may overlap. Pairs are grouped by hash; then their
+    bytes are compared, and a group whose bytes differ is left alone. A pair that overlaps its own
+    first occurrence, as in three equal lines, is no repeat.
     """
-    rows = documents.where("text IS NOT NULL").select(
-        "doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("lines"))
-    rows = rows.select("*", F.explode(F.filter(_chunks(F.col("lines"), mean_lines), lambda c: c["length"] > 1)).alias("c"))
-    rows = rows.select("doc_id", "version", "c.start", "c.length",
-                       F.array_join(F.slice("lines", F.col("c.start") + 1, F.col("c.length")), "\n").alias("chunk"))
-    rows = rows.withColumn("hash", F.xxhash64("chunk"))
-    place = F.struct("doc_id", "version", "start")
-    repeated = stored(rows.groupBy("hash").agg(F.count("*").alias("n"))
-                      .where("n > 1").select("hash"), "repeated-chunks")
-    few = repeated.count() <= BROADCAST_CHUNKS
-    found = stored(rows.join(F.broadcast(repeated) if few else repeated, "hash"), "chunk-occurrences")
-    firsts = found.groupBy("hash").agg(F.min(place).alias("first"), F.min("chunk").alias("low"), F.max("chunk").alias("high"))
+    repeated = stored(_pairs(documents, with_text=False).groupBy("hash").agg(F.count("*").alias("n"))
+                      .where("n > 1").select("hash"), "repeated-pairs")
+    few = repeated.count() <= BROADCAST_PAIRS
+    found = stored(_pairs(documents, with_text=True).join(F.broadcast(repeated) if few else repeated, "hash"),
+                   "pair-occurrences")
+    firsts = found.groupBy("hash").agg(F.min(F.struct("doc_id", "version", "start", "end")).alias("first"),
+                                       F.min("pair").alias("low"), F.max("pair").alias("high"))
     firsts = firsts.where("low = high").select("hash", "first")
-    spare = (found.select("hash", "doc_id", "version", "start", "length")
-             .join(F.broadcast(firsts) if few else firsts, "hash").where(~place.eqNullSafe(F.col("first"))))
-    return spare.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "length")).alias("removed"))
+    in_first = (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
+                & (F.col("start") <= F.col("first.end")))
+    spare = (found.select("hash", "doc_id", "version", "start", "end")
+             .join(F.broadcast(firsts) if few else firsts, "hash").where(~in_first))
+    return spare.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("removed"))
 
 
-def remove_repeated_lines(documents: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """The documents without chunks of lines that occur earlier, with n_removed_lines per document.
+def remove_repeated_lines(documents: DataFrame) -> DataFrame:
+    """The documents without blocks of lines that occur earlier, with n_removed_lines per document.
 
     Earlier means a smaller doc_id, null first, or a place further up in the same text. Every row
     stays, one whose lines are all repeated with an empty text; a null text stays null. Rows that
@@ -59,12 +63,12 @@ def remove_repeated_lines(documents: DataFrame, mean_lines: int = MEAN_LINES) ->
     whose names start with an underscore and clash with the ones used here; n_chars, if there is one,
     is set anew where lines were removed.
     """
-    removed = repeated_chunks(documents, mean_lines).select(
+    removed = repeated_blocks(documents).select(
         F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), F.col("removed").alias("_removed"))
     rows = documents.withColumn("_text_hash", F.xxhash64("text")).join(
         removed, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text_hash") == F.col("_version")), "left")
     rows = rows.withColumn("_lines", F.split("text", "\n"))
-    gone = F.flatten(F.transform("_removed", lambda r: F.sequence(r["start"], r["start"] + r["length"] - 1)))
+    gone = F.array_distinct(F.flatten(F.transform("_removed", lambda r: F.sequence(r["start"], r["end"]))))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), gone)
     text = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
     changed = F.col("_removed").isNotNull()

@@ -62,13 +62,30 @@ def test_repeated_lines_go_and_first_ones_stay(spark, odd_documents):
     found = {r.doc_id: r for r in line_chunks.remove_repeated_lines(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [found[k].text for k in (1, 3, 4, 5)] == [rows[0][1], None, "", "alone\nand clean"]
-    assert found[2].n_removed_lines >= 25
+    assert found[2].n_removed_lines == 40
     kept = found[2].text.split("\n")
     assert kept[0] == "own c" and kept[-1] == "own d" and len(kept) == 42 - found[2].n_removed_lines
     odd = line_chunks.remove_repeated_lines(odd_documents)
     assert odd.count() == odd_documents.count() and odd.columns[:7] == odd_documents.columns
 
 
+def test_short_blocks_go_whole(spark):
+    rows, want = [], {}
+    for size in range(2, 11):
+        for k in range(8):
+            block = [f"line {i} of block {k} with {size} lines" for i in range(size)]
+            block.insert(1, "")
+            one, two = 1000 * size + k, 1000 * size + 500 + k
+            rows += [(one, "\n".join([f"before {one}", *block, f"after {one}"])),
+                     (two, "\n".join([f"before {two}", *block, f"after {two}"]))]
+            want |= {one: (rows[-2][1], 0), two: (f"before {two}\nafter {two}", size + 1)}
+    single = [(1, "one\n\n\nshared line\n\n\ntwo"), (2, "three\n\n\nshared line\n\n\nfour"), (3, "same\nsame\nsame")]
+    rows += [*single, (4, "again\n" * 5 + "end")]
+    want |= {k: (text, 0) for k, text in single} | {4: ("again\nagain\nend", 3)}
+    found = line_chunks.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in found} == want
+
+
 def test_passages_inside_other_text(spark):
     shared = [prose(100 + k, 55) for k in range(5)]
     rows = [(k, f"{prose(k, 80)} {shared[k % 5]} {prose(1000 + k, 60)}") for k in range(30)]
