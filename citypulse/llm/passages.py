@@ -6,6 +6,7 @@ nearby words only, so a copied passage is cut alike in every document. Equal par
 their hash. Near copies are found by MinHash: a band is the lowest of the paragraph's five-word
 shingles under one hash function, and paragraphs that share a band are compared exactly. Clusters of
 paragraphs are the components of these links; the smallest doc_id of a cluster keeps its paragraph.
+A passage seldom ends at a cut, so each run of repeated paragraphs is then extended word by word.
 """
 
 from __future__ import annotations
@@ -109,12 +110,89 @@ def _sets(documents: DataFrame, paragraphs: DataFrame, items: DataFrame) -> Data
                   .mapInArrow(read, f"{INFO_SCHEMA}, members binary").dropDuplicates(["item"]), "paragraph-sets")
 
 
+def _surroundings(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """The words before (nearest first) and after each of these paragraphs, to just beyond the next cut.
+
+    A copy cannot go on further: the next paragraph would be cut alike and be part of the run.
+    """
+    wanted = places.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("places"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, values = [], []
+            for row, (text, spans) in enumerate(zip(batch["text"], batch["places"].to_pylist())):
+                words = word_hashes(text.as_py().encode().lower())
+                edges = cuts(words)
+                for start, end in (s.values() for s in spans):
+                    low = edges[max(0, np.searchsorted(edges, start) - 1)] - REACH - 2
+                    high = edges[min(len(edges) - 1, np.searchsorted(edges, end) + 1)] + REACH + 2
+                    rows.append(row)
+                    values.append((start, end, words[max(0, low):start][::-1].tobytes(), words[end:high].tobytes()))
+            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+            at = pa.array(rows, pa.int64())
+            yield pa.record_batch([batch["doc_id"].take(at), batch["version"].take(at),
+                                   *(pa.array(c, k) for c, k in zip(list(zip(*values)) or [[]] * 4, kinds))],
+                                  ["doc_id", "version", "start", "end", "before", "after"])
+
+    return stored(texts.join(wanted, ["doc_id", "version"]).select("doc_id", "version", "text", "places")
+                  .mapInArrow(read, "doc_id long, version long, start long, end long, before binary, after binary")
+                  .dropDuplicates(["doc_id", "version", "start", "end"]), "surroundings")
+
+
+def _same(words: np.ndarray, others: bytes) -> int:
+    """How many words from the start on are equal."""
+    other = np.frombuffer(others, np.uint64)[:len(words)]
+    differ = np.flatnonzero(words[:len(other)] != other)
+    return int(differ[0]) if len(differ) else len(other)
+
+
+def extended(words: np.ndarray, runs: list[dict], min_words: int) -> list[tuple[int, int, int]]:
+    """The runs of one text as (start, end, first_doc_id), with exact ends; runs that then meet become one."""
+    grown = sorted((r["start"] - _same(words[:r["start"]][::-1], r["before"]),
+                    r["end"] + _same(words[r["end"]:], r["after"]), r["first_doc_id"]) for r in runs)
+    found: list[tuple[int, int, int]] = []
+    for start, end, first in grown:
+        if found and start <= found[-1][1]:
+            last = found.pop()
+            start, end, first = last[0], max(end, last[1]), min(first, last[2])
+        found.append((start, end, first))
+    return [f for f in found if f[1] - f[0] >= min_words]
+
+
+def _extend(documents: DataFrame, runs: DataFrame, min_words: int) -> DataFrame:
+    """Runs of repeated paragraphs, extended by the words they share with the documents that keep their ends."""
+    place = ["doc_id", "version", "start", "end"]
+    around = _surroundings(documents, runs.select("left.*").union(runs.select("right.*")).distinct())
+    before = around.select(F.struct(*place).alias("left"), "before")
+    after = around.select(F.struct(*place).alias("right"), "after")
+    wanted = (runs.join(before, "left").join(after, "right").groupBy("doc_id", "version")
+              .agg(F.collect_list(F.struct("start", "end", "first_doc_id", "before", "after")).alias("runs")))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, spans = [], []
+            for row, (text, found) in enumerate(zip(batch["text"], batch["runs"].to_pylist())):
+                exact = extended(word_hashes(text.as_py().encode().lower()), found, min_words)
+                rows += [row] * len(exact)
+                spans += exact
+            at = pa.array(rows, pa.int64())
+            yield pa.record_batch([batch["doc_id"].take(at), batch["version"].take(at),
+                                   *(pa.array(c, pa.int64()) for c in list(zip(*spans)) or [[]] * 3)],
+                                  ["doc_id", "version", "start_word", "end_word", "first_doc_id"])
+
+    return (texts.join(wanted, ["doc_id", "version"]).select("doc_id", "version", "text", "runs")
+            .mapInArrow(extend, "doc_id long, version long, start_word long, end_word long, first_doc_id long").distinct())
+
+
 def repeated_passages(documents: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
     """The passages to remove: (doc_id, version, start_word, end_word, first_doc_id).
 
     Each is a run of at least ``min_words`` words whose paragraphs documents with a smaller doc_id
-    hold too; first_doc_id is the smallest of these. A passage that is shared by chance boundaries
-    only, shorter than ``min_words``, is no repeat. Words are runs of anything but ASCII white space,
+    hold too; first_doc_id is the smallest of these. At both ends it goes on for as long as the words
+    equal those of the document that keeps the paragraph there. A shorter run is no repeat, and a
+    passage is found only if a whole paragraph lies in it. Words are runs of anything but ASCII white space,
     compared with A-Z lower-cased. ``version`` is a hash of the text, which tells apart rows that
     share a doc_id. Null and empty texts and rows without a doc_id take no part; exactly repeated
     rows count once. Only doc_id and text are read.
@@ -130,13 +208,18 @@ def repeated_passages(documents: DataFrame, percent: int = PERCENT, min_words: i
         "doc_id", "version", "start", "end", F.coalesce("component", "item").alias("component"))
     firsts = (places.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
               .where("first_doc_id < last").drop("last"))
-    spare = places.join(firsts, "component").where("doc_id != first_doc_id")
+    repeated = stored(places.join(firsts, "component"), "repeated-paragraphs")
+    kept = repeated.where("doc_id = first_doc_id").groupBy("component").agg(
+        F.min(F.struct("doc_id", "version", "start", "end")).alias("place"))
+    spare = repeated.where("doc_id != first_doc_id")
     text = Window.partitionBy("doc_id", "version").orderBy("start")
     runs = spare.withColumn("opens", F.coalesce(F.col("start") != F.lag("end").over(text), F.lit(True)).cast("int"))
     runs = runs.withColumn("run", F.sum("opens").over(text))
-    return (runs.groupBy("doc_id", "version", "run")
-            .agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.min("first_doc_id").alias("first_doc_id"))
-            .where(F.col("end_word") - F.col("start_word") >= min_words).drop("run"))
+    runs = runs.groupBy("doc_id", "version", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id"),
+        F.min_by("component", "start").alias("opening"), F.max_by("component", "start").alias("closing"))
+    runs = runs.join(kept.toDF("opening", "left"), "opening").join(kept.toDF("closing", "right"), "closing")
+    return _extend(documents, stored(runs.drop("run", "opening", "closing"), "repeated-runs"), min_words)
 
 
 def remove_repeated_passages(documents: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:

@@ -94,4 +94,5 @@ def test_passages_inside_other_text(spark):
     found = passages.repeated_passages(documents).collect()
     assert {r.doc_id for r in found} == set(range(5, 30))
     assert all(r.first_doc_id == r.doc_id % 5 for r in found)
+    assert {(r.start_word, r.end_word) for r in found} == {(80, 135)}
     assert passages.without_words("a b  c d", [{"start_word": 1, "end_word": 3}]) == "a d"
