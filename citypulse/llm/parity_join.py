@@ -88,9 +88,8 @@ def _profiles(documents: DataFrame, percent: int) -> DataFrame:
 def near_copies(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Group documents whose sets of five-word shingles share ``percent`` of their union.
 
-    Returns one row per input row: doc_id, n_shingles, component_id (the smallest doc_id
-    reachable by links, its own included) and n_links (distinct other word sets that the
-    search linked the document's own set with; links inside a settled group are not all listed).
+    Returns one row per input row: doc_id, n_shingles and component_id (the smallest doc_id
+    reachable by links, its own included).
 
     Words are runs of anything but ASCII white space, compared with A-Z lower-cased. Fewer
     than five words count as one shingle. A null, empty or blank text has no shingles and is
@@ -111,17 +110,14 @@ def near_copies(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         return (texts.join(wanted, "first_doc").select("item", "text")
                 .mapInArrow(_members, "item long, members binary"))
 
-    links, groups = cluster(shared_keys(keyed), info.select("item", "size", *SKETCH, "wide"), sets_of, percent)
-    degrees = (links.union(links.select("b", "a")).distinct()
-               .groupBy(F.col("a").alias("item")).agg(F.count("*").alias("n_links")))
-    placed = info.select("item", "first_doc").join(groups, "item", "left").join(degrees, "item", "left")
+    _, groups = cluster(shared_keys(keyed), info.select("item", "size", *SKETCH, "wide"), sets_of, percent)
+    placed = info.select("item", "first_doc").join(groups, "item", "left")
     placed = placed.withColumn("component", F.coalesce("component", "item"))
     firsts = placed.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    placed = placed.join(firsts, "component").select("item", "component_id", "n_links")
+    placed = placed.join(firsts, "component").select("item", "component_id")
     return profiles.select("doc_id", "item", "size").join(placed, "item", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+        F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -46,7 +46,9 @@ def test_near_copies_match_all_pairs(spark, odd_documents):
     for i, r in enumerate(rows):
         ids = [rows[k].doc_id for k in range(len(rows)) if group[k] == group[i] and rows[k].doc_id is not None]
         want.append((r.doc_id, len(sets[i]), min(ids)))
-    got = [tuple(r)[:3] for r in parity_join.near_copies(odd_documents).collect()]
+    found = parity_join.near_copies(odd_documents)
+    assert found.columns == ["doc_id", "n_shingles", "component_id"]
+    got = [tuple(r) for r in found.collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
