@@ -78,11 +78,11 @@ def _profiles(documents: DataFrame, percent: int) -> DataFrame:
                 seen.add(item)
             columns = [pa.array(ids, pa.int64()), pa.array(items, pa.int64()), pa.array(sizes, pa.int64())]
             columns += [pa.array(c) for c in np.array(sketches, np.int64).reshape(-1, len(SKETCH)).T]
-            yield pa.record_batch([*columns, pa.array(wide, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                                  ["doc_id", "item", "size", *SKETCH, "wide", "keys"])
+            yield pa.record_batch([*columns, pa.array(wide, pa.binary()), pa.array(keys, pa.list_(pa.int64())), batch["version"]],
+                                  ["doc_id", "item", "size", *SKETCH, "wide", "keys", "version"])
 
-    return stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                  .mapInArrow(profile, f"doc_id long, {INFO_SCHEMA}, wide binary, keys array<long>"), "profiles")
+    return stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
+                  .mapInArrow(profile, f"doc_id long, {INFO_SCHEMA}, wide binary, keys array<long>, version long"), "profiles")
 
 
 def near_copies(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -99,16 +99,19 @@ def near_copies(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     profiles = _profiles(documents, percent)
     info = (profiles.where("item IS NOT NULL").groupBy("item")
-            .agg(F.min("doc_id").alias("first_doc"), F.first("size").alias("size"),
+            .agg(F.min("doc_id").alias("first_doc"), F.min("version").alias("version"), F.first("size").alias("size"),
                  *(F.first(c).alias(c) for c in [*SKETCH, "wide"])))
     info = stored(info, "distinct-sets")
     keyed = profiles.where("keys IS NOT NULL").select(F.explode("keys").alias("key"), "item")
 
     def sets_of(items: DataFrame) -> DataFrame:
-        wanted = sent_if_small(items.join(info.select("item", "first_doc"), "item"), "wanted-sets")
+        wanted = sent_if_small(items.join(info.select("item", "first_doc", "version"), "item"), "wanted-sets")
         texts = documents.select(F.col("doc_id").cast("long").alias("first_doc"), "text")
-        return (texts.join(wanted, "first_doc").select("item", "text")
-                .mapInArrow(_members, "item long, members binary"))
+        found = texts.join(wanted, "first_doc").select("item", "text")
+        # sets that only rows without a doc_id have are fetched by a hash of the text
+        nameless = (texts.where("first_doc IS NULL").select(F.xxhash64("text").alias("version"), "text")
+                    .join(wanted.where("first_doc IS NULL"), "version").select("item", "text").dropDuplicates(["item"]))
+        return found.union(nameless).mapInArrow(_members, "item long, members binary")
 
     _, groups = cluster(shared_keys(keyed), info.select("item", "size", *SKETCH, "wide"), sets_of, percent)
     placed = info.select("item", "first_doc").join(groups, "item", "left")

@@ -52,6 +52,15 @@ def test_near_copies_match_all_pairs(spark, odd_documents):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_a_row_without_doc_id_links_others(spark):
+    words = prose(8, 200).split()
+    texts = [" ".join(f"new{k}" if k in changed else w for k, w in enumerate(words))
+             for changed in ((20, 40, 60), (), (100, 120, 140))]
+    rows = [(1, texts[0]), (None, texts[1]), (None, texts[1]), (2, texts[2])]
+    found = parity_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.component_id for r in found] == [1, 1, 1, 1]
+
+
 def test_empty_tables(no_documents):
     assert parity_join.one_per_group(no_documents).count() == 0
     assert line_chunks.remove_repeated_lines(no_documents).count() == 0
