@@ -116,7 +116,10 @@ def frames(data: bytes) -> Iterator[bytes]:
             if at + 8 + length > len(view):
                 raise ValueError(f"skippable frame cut off at byte {at}")
             if magic == DICTIONARY_MAGIC and at == 0:
-                decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(bytes(view[8:8 + length])))
+                dictionary = bytes(view[8:8 + length])
+                if dictionary.startswith(zstandard.FRAME_HEADER):  # the format allows a compressed dictionary
+                    dictionary = decompressor.decompressobj().decompress(dictionary)
+                decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
             at += 8 + length
             continue
         frame, parts = decompressor.decompressobj(), []

@@ -5,10 +5,12 @@ from __future__ import annotations
 import collections
 import hashlib
 import re
+import struct
 import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -90,6 +92,15 @@ def test_archives_round_trip(spark, tmp_path):
             warc.parse_record(damaged)
 
 
+def test_archive_with_a_compressed_dictionary():
+    pages = [prose(k, 60).encode() for k in range(300)]
+    dictionary = zstandard.train_dictionary(4096, pages)
+    packed = zstandard.ZstdCompressor().compress(dictionary.as_bytes())
+    archive = struct.pack("<II", warc.DICTIONARY_MAGIC, len(packed)) + packed
+    archive += b"".join(zstandard.ZstdCompressor(dict_data=dictionary).compress(p) for p in pages[:3])
+    assert list(warc.frames(archive)) == pages[:3]
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Made-up insults stand in for toxic words.
     rows = [(k, prose(k, 80) + (" you blorfing snerd " * (1 + k % 3) if k % 4 == 0 else " you kind friend ") + prose(k + 9999, 40))
