@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.llm import (best_fit_packing, decontamination, line_chunks, parity_join, passages, quality_ledger,
-                           tier_packing, toxicity, warc)
+from citypulse.llm import (best_fit_packing, decontamination, line_chunks, main_text, parity_join, passages,
+                           quality_ledger, source_divergence, tier_packing, toxicity, warc)
 from citypulse.llm.storage import read_table
 from citypulse.session import job_folder
 
@@ -76,3 +76,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     base = F.lit(quality_ledger.rule_mask(quality_ledger.POLICIES[BASE_POLICY]))
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          (F.col("failed_rules").bitwiseAND(base) != 0).alias("base_failed"), "kept", "failed_rules")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return source_divergence.audit_sources(read_table(spark, folder, "documents"))
