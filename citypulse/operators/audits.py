@@ -8,26 +8,18 @@ the JVM; ``(?U)`` makes ``\\s``, ``\\d`` and ``\\b`` Unicode-aware.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.functions.text import blank_to_empty, strip_ws
 
-# Wording that treats sales as money. A text fails if any rule matches.
-CURRENCY_RULES = {
-    "dollar_amount": r"(?U)\$\s*\d",
-    "currency_code": r"(?iU)\b(usd|cny)\b",
-    "money_figure": r"(?iU)\b(profit|margin|revenue)\s+(at|is|of|was|:)\s*(\$|\d)",
-}
+# Wording that treats sales as money: a dollar amount, a currency code, or a figure given for a money word.
+CURRENCY_WORDING = r"(?iU)\$\s*\d|\b(usd|cny)\b|\b(revenue|profit|margin)\s+(of|is|was|at|:)\s*[$\d]"
 
-# Wording that blames one product or store, for which there is no evidence.
-SCOPE_RULES = {
-    "named_product": r"(?iU)\b(sku|product)\s+(id\s+|#)?[a-z0-9_-]",
-    "numbered_store": r"(?iU)\bstore(\s+(id\s+|#)?|_|-)\d",
-    "level_blamed": r"(?iU)\b(store|product)\s+level\s+(caused|drove|is\s+responsible|root\s+cause)",
-}
+# Wording that blames one product or store, for which there is no evidence: a product or SKU followed by its
+# name, a store followed by its number, or a cause placed at product or store level.
+SCOPE_WORDING = (r"(?iU)\b(product|sku)\s+(#|id )?[a-z0-9_-]|\bstore(\s+(#|id )?|[_-])\d"
+                 r"|\b(product|store)\s+level\s+(root cause|drove|caused|is responsible)")
 
 PARSE_FAILURE_PREFIX = "decision brief parsing failed"
 
@@ -49,11 +41,6 @@ CALIBRATION_MIN_INFERENCES = {"high": 5, "medium": 2}
 THIN_LEDGER_ITEMS = 3
 
 
-def _matches(text: Column, rules: dict[str, str]) -> Column:
-    """Whether any of the rules finds its wording in the text."""
-    return reduce(Column.__or__, (text.rlike(pattern) for pattern in rules.values()))
-
-
 def ledger_counts(evidence: DataFrame) -> DataFrame:
     """Per run: all items, inference items and external items of its ledger."""
     kind = F.col("evidence_type")
@@ -99,8 +86,8 @@ def check_columns(b: Column | None = None) -> dict[str, Column]:
               .otherwise(0))
     metrics = brief["monitoring_plan"]["metrics_to_watch"]
     return {
-        "no_currency_terms": ~_matches(narrative_text(brief), CURRENCY_RULES),
-        "no_product_store_root_cause": ~_matches(scope_text, SCOPE_RULES),
+        "no_currency_terms": ~narrative_text(brief).rlike(CURRENCY_WORDING),
+        "no_product_store_root_cause": ~scope_text.rlike(SCOPE_WORDING),
         "evidence_non_empty": n_items > 0,
         "headline_non_empty": (headline != "")
         & ~F.lower(headline).startswith(PARSE_FAILURE_PREFIX),

@@ -45,11 +45,12 @@ def intraday_profile(facts: DataFrame) -> DataFrame:
                        F.col("__z.rate").alias("stockout_rate"))
 
 
-def daily_shares(hourly: Column, scale: float) -> Column:
-    """Each hour's share of the day times ``scale``; all zeros when the total is not positive."""
-    total = array_total(hourly)
-    return F.when(total > 0, F.transform(hourly, lambda x: F.coalesce(x, F.lit(0.0)) / total
-                                         * F.lit(scale))) \
+def daily_shares(hourly: Column, total: Column) -> Column:
+    """Each hour's percentage of the day's total sales; all zeros unless the total is positive.
+
+    The hours of a day can add up to less than its total, since some rows lack hourly values.
+    """
+    return F.when(total > 0, F.transform(hourly, lambda x: F.coalesce(x, F.lit(0.0)) / total * F.lit(100.0))) \
         .otherwise(F.array_repeat(F.lit(0.0), HOURS))
 
 
@@ -58,13 +59,13 @@ def intraday_shift(facts: DataFrame, lookback: int = SHIFT_LOOKBACK,
     """The ``top`` hours whose share moved most against their mean share on earlier days.
 
     Baseline of hour h: mean daily share of h over up to ``lookback`` earlier rows of the
-    city (0 without history). ``delta_pct`` is rounded half up to 2 places before ranking,
-    and ties go to the earlier hour.
+    city (0 without history). Share, baseline and their difference are each rounded half up to 2
+    places; hours rank by the rounded difference, and ties go to the earlier hour.
     """
     if not 3 <= lookback <= 21:
         raise ValueError(f"lookback must lie in 3..21, got {lookback}")
     frame = city_window().rowsBetween(-lookback, -1)
-    shares = facts.select("city_id", "dt", daily_shares(F.col("hourly_sales"), 100.0).alias("sh"))
+    shares = facts.select("city_id", "dt", daily_shares(F.col("hourly_sales"), F.col("total_sales")).alias("sh"))
     base = shares.select(
         "city_id", "dt", "sh",
         F.array(*[F.coalesce(F.avg(F.col("sh")[h]).over(frame), F.lit(0.0))
@@ -74,8 +75,8 @@ def intraday_shift(facts: DataFrame, lookback: int = SHIFT_LOOKBACK,
         lambda z, h: F.struct(
             round_half_up(z["sh"] - z["bl"], 2).alias("delta_pct"),
             h.cast("int").alias("hour"),
-            z["sh"].alias("share_pct"),
-            z["bl"].alias("baseline_pct")))
+            round_half_up(z["sh"], 2).alias("share_pct"),
+            round_half_up(z["bl"], 2).alias("baseline_pct")))
     ranked = F.array_sort(moves, lambda a, b: F.when(
         F.abs(a["delta_pct"]) > F.abs(b["delta_pct"]), -1)
         .when(F.abs(a["delta_pct"]) < F.abs(b["delta_pct"]), 1)

@@ -5,12 +5,12 @@ from citypulse.operators.signals_sql import (CURRENT_PANEL_CTE, DAILY_CTE, HOURL
 
 HOURLY_CTE = CURRENT_PANEL_CTE + """,
 hourly AS (
-  SELECT city_id, dt, """ + HOURLY_SALES_LIST + """ AS hs, """ + HOURLY_STOCKOUT_LIST + """ AS hr
+  SELECT city_id, dt, sum(sale_amount) AS total_sales, """ + HOURLY_SALES_LIST + """ AS hs, """ + HOURLY_STOCKOUT_LIST + """ AS hr
   FROM current_rows GROUP BY city_id, dt
 ),
 hours AS (
   SELECT city_id, dt, CAST(h AS INTEGER) AS hour, hs[h + 1] AS sales, hr[h + 1] AS rate,
-         list_sum(hs) AS total
+         list_sum(hs) AS total, total_sales
   FROM hourly, range(24) t(h)
 )"""
 
@@ -23,7 +23,7 @@ FROM hours
 
 INTRADAY_SHIFT_SQL = "WITH" + HOURLY_CTE + """,
 sh AS (
-  SELECT city_id, dt, hour, CASE WHEN total > 0 THEN sales / total * 100 ELSE 0.0 END AS share
+  SELECT city_id, dt, hour, CASE WHEN total_sales > 0 THEN sales / total_sales * 100 ELSE 0.0 END AS share
   FROM hours
 ),
 b AS (
@@ -35,7 +35,8 @@ d AS (SELECT *, floor((share - baseline) * 100 + 0.5 + 1e-9) / 100 AS delta FROM
 SELECT city_id, dt,
        CAST(row_number() OVER (PARTITION BY city_id, dt ORDER BY abs(delta) DESC, hour) AS INTEGER)
          AS rank,
-       hour, share AS share_pct, baseline AS baseline_pct, delta AS delta_pct
+       hour, floor(share * 100 + 0.5 + 1e-9) / 100 AS share_pct, floor(baseline * 100 + 0.5 + 1e-9) / 100 AS baseline_pct,
+       delta AS delta_pct
 FROM d
 QUALIFY rank <= 4
 """

@@ -59,6 +59,7 @@ def extract_fields(current: DataFrame) -> DataFrame:
     b = bullets(F.col("brief_markdown"))
     return current.select(
         "run_id",
+        bullet_value(b, "headline").alias("headline"),
         bullet_value(b, "signal_label").alias("signal_label"),
         F.coalesce(bullet_value(b, "confidence"), F.lit(DEFAULT_CONFIDENCE)).alias("confidence"),
         bullet_value(b, "owner_function").alias("owner_function"),

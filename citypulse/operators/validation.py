@@ -15,7 +15,11 @@ from citypulse.sources.panel import DEFAULT_CITIES, HOURS, strict_date
 SIGNAL_LABELS = ("drop", "lift", "neutral", "insufficient_history")
 CONFIDENCE_LEVELS = ("low", "medium", "high")
 RUN_STATUSES = ("completed", "failed", "partial")
-EVIDENCE_TYPES = ("observation", "inference", "external")
+EVIDENCE_TYPES = ("observation", "inference", "external", "memory", "statistical")
+URGENCY_LEVELS = ("low", "medium", "high")
+# Texts that every brief must hold, though they may be empty.
+BRIEF_TEXTS = ("headline", "situation", "business_impact", "most_likely_explanation", "recommended_action",
+               "owner_function", "expected_benefit")
 ALIGNMENT_LABELS = ("aligned", "partial", "misaligned")
 EXPECTED_DAYS = 90
 
@@ -78,25 +82,20 @@ def _violations(df: DataFrame, table: str, record: Column, rules: list[tuple[str
 
 
 def validate_records(outcomes: DataFrame, evidence: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Run records breaking a closed vocabulary or the ledger's primary key, listed once each.
+    """Run records that break a closed vocabulary, a required field or the ledger's key, listed once per rule.
 
-    Comparisons are exact: a label in the wrong case or with stray spaces is a violation.
+    A rule has the name of its field. Comparisons are exact: a label in the wrong case or with stray
+    spaces is a violation, and so is a null, except for a review without an alignment label.
     """
-    out = _violations(outcomes, "outcomes", F.col("run_id"), [
-        ("signal_label_vocabulary", F.col("signal_label").isin(*SIGNAL_LABELS)),
-        ("confidence_vocabulary", F.col("confidence").isin(*CONFIDENCE_LEVELS)),
-        ("brief_confidence_vocabulary", F.col("brief.confidence").isin(*CONFIDENCE_LEVELS)),
-        ("status_vocabulary", F.col("status").isin(*RUN_STATUSES)),
-    ])
-    ev_record = F.concat_ws("/", F.col("run_id"), F.col("id"))
-    ev = _violations(evidence, "evidence_items", ev_record, [
-        ("evidence_type_vocabulary", F.col("evidence_type").isin(*EVIDENCE_TYPES)),
-    ])
-    dup = (evidence.groupBy("run_id", "id").count().filter(F.col("count") > 1)
-           .select(F.lit("evidence_items").alias("table_name"), ev_record.alias("record"),
-                   F.lit("duplicate_key").alias("rule")))
-    rev = _violations(reviews, "reviews", F.col("run_id"), [
-        ("alignment_label_vocabulary",
-         F.col("alignment_label").isNull() | F.col("alignment_label").isin(*ALIGNMENT_LABELS)),
-    ])
-    return out.unionByName(ev).unionByName(dup).unionByName(rev).distinct()
+    vocabularies = {"signal_label": SIGNAL_LABELS, "confidence": CONFIDENCE_LEVELS, "status": RUN_STATUSES,
+                    "brief.confidence": CONFIDENCE_LEVELS, "brief.urgency": URGENCY_LEVELS}
+    out = _violations(outcomes, "outcomes", F.col("run_id"),
+                      [(name, F.col(name).isin(*allowed)) for name, allowed in vocabularies.items()]
+                      + [(f"brief.{name}", F.col(f"brief.{name}").isNotNull()) for name in BRIEF_TEXTS])
+    item = F.concat_ws("/", "run_id", "id")
+    types = _violations(evidence, "evidence_items", item, [("evidence_type", F.col("evidence_type").isin(*EVIDENCE_TYPES))])
+    keys = _violations(evidence.groupBy("run_id", "id").count(), "evidence_items", item, [("id", F.col("count") == 1)])
+    label = F.col("alignment_label")
+    labels = _violations(reviews, "reviews", F.col("run_id"),
+                         [("alignment_label", label.isNull() | label.isin(*ALIGNMENT_LABELS))])
+    return out.unionByName(types).unionByName(keys).unionByName(labels).distinct()

@@ -165,3 +165,11 @@ def language_issues(spark, base):
 
 def render_briefs(spark, base):
     return markdown.render_briefs(_current(spark, base))
+
+
+def parse_briefs(spark, base):
+    return responses.parse_briefs(read_table(spark, base, "completions"))
+
+
+def parse_critic_reviews(spark, base):
+    return responses.parse_critic_reviews(read_table(spark, base, "completions"))

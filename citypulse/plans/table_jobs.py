@@ -8,6 +8,7 @@ under a fresh folder in the cluster's shared checkpoint location.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from citypulse.operators import baselines, calendar, facts, validation
 from citypulse.session import job_folder
 from citypulse.sources import tables
-from citypulse.sources.panel import (DEFAULT_CITIES, current_rows, read_panel, scoped_rows,
-                                     strict_date, table_path)
+from citypulse.sources.panel import (DEFAULT_CITIES, current_rows, normalize_missing, read_panel, scoped_rows,
+                                     sort_deliveries, strict_date, table_path)
 from citypulse.sources.records import RECORD_TABLES, read_table
 
 FACT_TABLES = ("sales", "inventory", "pricing", "promotions", "calendar", "weather", "goals")
@@ -76,6 +77,29 @@ def build_city_day_tables(spark: SparkSession, panel_path: str, holidays_path: s
     return BuildReport(written, counts, health, coverage)
 
 
+def load_panel_table(spark: SparkSession, panel_path: str, root: str, cities=DEFAULT_CITIES) -> DataFrame:
+    """Store every delivered panel row under ``root`` by its state and account for each day's delivery.
+
+    The partition ``state=current`` is the current panel, ``superseded`` its history and ``rejected`` the
+    quarantine. A panel that lacks a column or has no row in ``cities`` is refused, and what was stored stays.
+    The rows of a delivery day are counted from the stored table, of which only three narrow columns are read.
+    """
+    panel = read_panel(spark, panel_path)
+    if panel.where(F.col("city_id").isin(list(cities))).isEmpty():
+        raise ValueError(f"panel has no row in the cities {min(cities)} to {max(cities)}")
+    stored = spark.read.parquet(tables.replace_table(
+        spark, root, normalize_missing(sort_deliveries(panel, cities)), partition_by=["state"]))
+    return stored.groupBy(F.to_date("ingested_at").alias("delivered_on")).agg(
+        F.count("*").alias("delivered_rows"),
+        *(F.count_if(F.col("arrival") == kind).alias(f"{kind}_rows") for kind in ("new", "corrected", "repeated", "rejected")))
+
+
+def read_stored_panel(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current rows of a panel stored by `load_panel_table`, or None if there is none yet."""
+    stored = tables.read_current(spark, root)
+    return None if stored is None else stored.where("state = 'current'").drop("state", "arrival")
+
+
 def read_build(spark: SparkSession, report: BuildReport) -> DataFrame:
     """City-day facts with expected sales, read back from the tables a build wrote."""
     sales = spark.read.parquet(report.tables["sales"])
@@ -127,6 +151,30 @@ def build_city_day_facts(spark, base):
     return read_build(spark, report)
 
 
+def load_panel(spark, base):
+    """Load the panel into a fresh table and report each day's delivery."""
+    return load_panel_table(spark, table_path(base, "store_panel"), job_folder(spark, "panel"))
+
+
+# The log each record table is appended to, and the column that tells a record's time.
+RUN_LOGS = {"run_log": ("events", "ts"), "completions": ("completions", "ts"),
+            "news_events": ("external_events", "created_at"), "reviews": ("reviews", "created_at")}
+
+
+def append_run_logs(spark, base, batch_id: str = "delivery-0001"):
+    """Append one delivery of run records to its logs, twice: the second time adds nothing.
+
+    Returns what each log then holds per city.
+    """
+    root = job_folder(spark, "run_logs")
+    for _ in range(2):
+        for name, (log, _) in RUN_LOGS.items():
+            tables.append_delivery(spark, f"{root}/{log}", batch_id, read_table(spark, base, name))
+    held = [tables.read_deliveries(spark, f"{root}/{log}").groupBy(F.lit(log).alias("log_name"), "city_id").agg(
+        F.count("*").alias("stored_rows"), F.max(at).cast("timestamp").alias("newest_at")) for log, at in RUN_LOGS.values()]
+    return reduce(DataFrame.unionByName, held)
+
+
 def upsert_forecast(spark, base):
     """Apply the forecast deliveries, then apply them again: the second pass changes nothing."""
     root = job_folder(spark, "forecast")

@@ -51,21 +51,20 @@ SELECT count(DISTINCT dt) AS distinct_dates, min(dt) AS first_dt, max(dt) AS las
 FROM current_rows
 """
 
-VALIDATE_RECORDS_SQL = """
-SELECT DISTINCT * FROM (
-  SELECT 'outcomes' AS table_name, run_id AS record, 'signal_label_vocabulary' AS rule FROM outcomes
-    WHERE signal_label IS NULL OR signal_label NOT IN ('drop', 'lift', 'neutral', 'insufficient_history')
-  UNION ALL SELECT 'outcomes', run_id, 'confidence_vocabulary' FROM outcomes
-    WHERE confidence IS NULL OR confidence NOT IN ('low', 'medium', 'high')
-  UNION ALL SELECT 'outcomes', run_id, 'brief_confidence_vocabulary' FROM outcomes
-    WHERE brief.confidence IS NULL OR brief.confidence NOT IN ('low', 'medium', 'high')
-  UNION ALL SELECT 'outcomes', run_id, 'status_vocabulary' FROM outcomes
-    WHERE status IS NULL OR status NOT IN ('completed', 'failed', 'partial')
-  UNION ALL SELECT 'evidence_items', run_id || '/' || id, 'evidence_type_vocabulary' FROM evidence_items
-    WHERE evidence_type IS NULL OR evidence_type NOT IN ('observation', 'inference', 'external')
-  UNION ALL SELECT 'evidence_items', run_id || '/' || id, 'duplicate_key' FROM evidence_items
-    GROUP BY run_id, id HAVING count(*) > 1
-  UNION ALL SELECT 'reviews', run_id, 'alignment_label_vocabulary' FROM reviews
-    WHERE alignment_label IS NOT NULL AND alignment_label NOT IN ('aligned', 'partial', 'misaligned')
-)
-"""
+def _breaks(table: str, record: str, rule: str, broken: str) -> str:
+    return f"SELECT '{table}' AS table_name, {record} AS record, '{rule}' AS rule FROM {table} WHERE {broken}"
+
+
+VALIDATE_RECORDS_SQL = " UNION ".join(
+    [_breaks("outcomes", "run_id", field, f"coalesce({field} NOT IN ({allowed}), true)") for field, allowed in (
+        ("signal_label", "'drop', 'lift', 'neutral', 'insufficient_history'"), ("confidence", "'low', 'medium', 'high'"),
+        ("brief.confidence", "'low', 'medium', 'high'"), ("brief.urgency", "'low', 'medium', 'high'"),
+        ("status", "'completed', 'failed', 'partial'"))]
+    + [_breaks("outcomes", "run_id", f"brief.{field}", f"brief.{field} IS NULL") for field in (
+        "headline", "situation", "business_impact", "most_likely_explanation", "recommended_action", "owner_function",
+        "expected_benefit")]
+    + [_breaks("evidence_items", "run_id || '/' || id", "evidence_type",
+               "coalesce(evidence_type NOT IN ('observation', 'inference', 'external', 'memory', 'statistical'), true)"),
+       _breaks("evidence_items", "run_id || '/' || id", "id",
+               "(run_id, id) IN (SELECT (run_id, id) FROM evidence_items GROUP BY run_id, id HAVING count(*) > 1)"),
+       _breaks("reviews", "run_id", "alignment_label", "alignment_label NOT IN ('aligned', 'partial', 'misaligned')")])

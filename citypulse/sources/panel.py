@@ -126,6 +126,28 @@ def current_rows(panel: DataFrame, cities=DEFAULT_CITIES) -> DataFrame:
     return normalize_scalars(dedup)
 
 
+def sort_deliveries(panel: DataFrame, cities=DEFAULT_CITIES) -> DataFrame:
+    """Every delivered row with what became of it, in one pass over the panel.
+
+    ``arrival`` is rejected for rows with a malformed date or a city out of scope. Of the others, the first
+    version of a store, product and date is new, later versions are corrected, and further copies of a version are
+    repeated. ``state`` is current for one copy of the latest version, superseded for the rest, or rejected.
+    """
+    accepted = F.coalesce(strict_date(F.col("dt")).isNotNull() & F.col("city_id").isin(list(cities)), F.lit(False))
+    # Rejected rows need no comparison, so they are spread by their content.
+    spread = F.when(~accepted, F.xxhash64("city_id", "ingested_at", "sale_amount"))
+    versions = Window.partitionBy("store_id", "product_id", "dt", "__spread")
+    before = F.lag("ingested_at").over(versions.orderBy("ingested_at"))
+    arrival = (F.when(~F.col("__accepted"), "rejected").when(before.isNull(), "new")
+               .when(before == F.col("ingested_at"), "repeated").otherwise("corrected"))
+    latest = F.col("ingested_at") == F.max("ingested_at").over(versions)
+    return (panel.withColumns({"__accepted": accepted, "__spread": spread})
+            .withColumns({"arrival": arrival, "__latest": latest})
+            .withColumn("state", F.when(F.col("arrival") == "rejected", "rejected")
+                        .when(F.col("__latest") & (F.col("arrival") != "repeated"), "current").otherwise("superseded"))
+            .drop("__accepted", "__spread", "__latest"))
+
+
 def load_current_panel(spark: SparkSession, base: str, cities=DEFAULT_CITIES) -> DataFrame:
     """Current panel rows from ``store_panel`` under ``base``."""
     return current_rows(read_panel(spark, table_path(base, "store_panel")), cities)

@@ -107,6 +107,32 @@ def append_new(spark: SparkSession, root: str, rows: DataFrame, keys: list[str])
     append(root, rows if held is None else rows.join(held.select(*keys).distinct(), keys, "left_anti"))
 
 
+def _deliveries(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of each delivery that a log holds, by batch id."""
+    manifest = _if_present(spark.read.parquet, f"{root.rstrip('/')}/_deliveries")
+    return {} if manifest is None else {r["batch_id"]: r["path"] for r in
+                                        manifest.groupBy("batch_id").agg(F.min("path").alias("path")).collect()}
+
+
+def append_delivery(spark: SparkSession, root: str, batch_id: str, rows: DataFrame) -> None:
+    """Append all ``rows``, repeated ones too, to the log at ``root`` as the delivery ``batch_id``.
+
+    A delivery that the log holds already adds nothing. Rows count only once the log's manifest names their
+    folder, which happens after they are written; a delivery that failed on the way can simply be sent again.
+    """
+    if batch_id not in _deliveries(spark, root):
+        path = f"{root.rstrip('/')}/delivery-{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        (spark.createDataFrame([(batch_id, path)], "batch_id string, path string").coalesce(1)
+         .write.mode("append").parquet(f"{root.rstrip('/')}/_deliveries"))
+
+
+def read_deliveries(spark: SparkSession, root: str) -> DataFrame | None:
+    """All rows of a log, or None if it has none yet."""
+    paths = sorted(_deliveries(spark, root).values())
+    return spark.read.parquet(*paths) if paths else None
+
+
 def upsert_replace(spark: SparkSession, root: str, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Replace the table's rows that share ``keys`` with ``rows`` and insert the rest.
 
