@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from citypulse.llm.hashing import SHINGLE_WORDS, mix, parity_sketch, shingle_set, window_hashes, word_hashes
 from citypulse.llm.similarity import INFO_SCHEMA, PERCENT, SKETCH, cluster, shared_keys
-from citypulse.llm.storage import stored
+from citypulse.llm.storage import sent_if_small, stored
 
 REACH = 6
 MIN_WORDS = 16
@@ -53,7 +53,10 @@ def cuts(words: np.ndarray, reach: int = REACH) -> np.ndarray:
 
 
 def _paragraphs(documents: DataFrame, bands: int) -> DataFrame:
-    """Every paragraph with at least one shingle: its place, content hash and bands."""
+    """Every paragraph with at least one shingle: its place, content hash and bands.
+
+    Copies of a paragraph have equal bands, which only the first one in each batch of texts carries.
+    """
     salts = mix(np.arange(1, bands + 1, dtype=np.uint64))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,8 +80,10 @@ def _paragraphs(documents: DataFrame, bands: int) -> DataFrame:
                 columns.append(np.stack([edges[0].astype(np.uint64), edges[1].astype(np.uint64), content, *lows]))
             if docs:
                 rows, values = np.concatenate(docs), np.concatenate(columns, 1).view(np.int64)
+                copy = np.ones(len(rows), bool)
+                copy[np.unique(values[2], return_index=True)[1]] = False
                 yield pa.record_batch([batch["doc_id"].take(pa.array(rows)), batch["version"].take(pa.array(rows)),
-                                       *(pa.array(v) for v in values)], names)
+                                       *(pa.array(v) for v in values[:3]), *(pa.array(v, mask=copy) for v in values[3:])], names)
 
     names = ["doc_id", "version", "start", "end", "item", *(f"band{k}" for k in range(bands))]
     texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
@@ -89,9 +94,10 @@ def _paragraphs(documents: DataFrame, bands: int) -> DataFrame:
 def _sets(documents: DataFrame, paragraphs: DataFrame, items: DataFrame) -> DataFrame:
     """Shingle set, size and sketch of each of these items, read from one document that has it."""
     place = F.struct("doc_id", "version", "start", "end")
-    wanted = (paragraphs.join(items, "item").groupBy("item").agg(F.min(place).alias("place"))
+    wanted = (paragraphs.join(sent_if_small(items, "paragraphs-to-compare"), "item").groupBy("item").agg(F.min(place).alias("place"))
               .groupBy("place.doc_id", "place.version")
               .agg(F.collect_list(F.struct("place.start", "place.end", "item")).alias("places")))
+    wanted = sent_if_small(wanted, "texts-to-compare")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +121,8 @@ def _surroundings(documents: DataFrame, places: DataFrame) -> DataFrame:
 
     A copy cannot go on further: the next paragraph would be cut alike and be part of the run.
     """
-    wanted = places.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("places"))
+    wanted = sent_if_small(places.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("places")),
+                           "texts-around")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,16 +206,21 @@ def repeated_passages(documents: DataFrame, percent: int = PERCENT, min_words: i
     """
     bands = bands_for(percent, RECALL)
     paragraphs = _paragraphs(documents, bands)
-    keyed = paragraphs.select("item", F.explode(F.array(*(f"band{k}" for k in range(bands)))).alias("key")).distinct()
+    keyed = paragraphs.where("band0 IS NOT NULL").select(
+        "item", F.explode(F.array(*(f"band{k}" for k in range(bands)))).alias("key"))
     shared = stored(shared_keys(keyed), "shared-bands")
     sets = _sets(documents, paragraphs, shared.select("item").distinct())
     _, groups = cluster(shared, sets.select("item", "size", *SKETCH, F.lit(None).cast("binary").alias("wide")),
-                        lambda items: sets.join(items, "item").select("item", "members"), percent)
-    places = paragraphs.select("doc_id", "version", "start", "end", "item").distinct().join(groups, "item", "left").select(
-        "doc_id", "version", "start", "end", F.coalesce("component", "item").alias("component"))
-    firsts = (places.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+                        lambda items: sets.join(items, "item").select("item", "members"), percent, closest_first=True)
+    # Most paragraphs occur once; only the others are joined to their places.
+    found = (paragraphs.groupBy("item").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+             .join(groups, "item", "left").where("low < high OR component IS NOT NULL")
+             .withColumn("component", F.coalesce("component", "item")))
+    firsts = (found.groupBy("component").agg(F.min("low").alias("first_doc_id"), F.max("high").alias("last"))
               .where("first_doc_id < last").drop("last"))
-    repeated = stored(places.join(firsts, "component"), "repeated-paragraphs")
+    found = sent_if_small(found.select("item", "component").join(firsts, "component"), "repeated-items")
+    repeated = stored(paragraphs.select("doc_id", "version", "start", "end", "item").join(found, "item").drop("item").distinct(),
+                      "repeated-paragraphs")
     kept = repeated.where("doc_id = first_doc_id").groupBy("component").agg(
         F.min(F.struct("doc_id", "version", "start", "end")).alias("place"))
     spare = repeated.where("doc_id != first_doc_id")

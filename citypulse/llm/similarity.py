@@ -44,12 +44,14 @@ def shared_keys(keyed: DataFrame) -> DataFrame:
 
 
 def cluster(shared: DataFrame, info: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
-            percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
+            percent: int = PERCENT, closest_first: bool = False) -> tuple[DataFrame, DataFrame]:
     """Links between items that share a key and ``percent`` of their union, and components.
 
     ``shared`` is what `shared_keys` gives; ``info`` has size, parity sketch and, for large sets,
     ``wide``, a longer sketch, per item;
     ``sets_of`` takes a table of items and returns (item, members), the sorted set as bytes.
+    ``closest_first`` suits items of which many in different clusters are alike: it first compares one pair
+    of each two clusters, the closest by sketch, and then only pairs whose clusters that has not joined.
     Returns (a, b) links that span each cluster, and (item, component) for linked items.
     """
     shared = stored(shared, "shared-keys")
@@ -62,11 +64,24 @@ def cluster(shared: DataFrame, info: DataFrame, sets_of: Callable[[DataFrame], D
     bridges = _may_overlap(_to_main(_mixed(shared, connected_components(near))), info, percent)
     near = stored(near.union(_verified(_sketched(bridges, info, percent), sets_of, percent)), "similar-links")
     others = _across(_mixed(shared, connected_components(near)), info.drop("wide"), percent)
-    rest = _verified(_sketched(others, info, percent), sets_of, percent)
+    if closest_first:
+        others = stored(others, "pairs-across")
+        closest = others.groupBy("from", "to").agg(F.min(F.struct("differ", "a", "b")).alias("pair")).select("pair.a", "pair.b")
+        joined = _verified(closest, sets_of, percent)
+        near = near.union(joined)
+        merged = stored(connected_components(others.join(joined, ["a", "b"]).select(F.col("from").alias("a"), F.col("to").alias("b"))),
+                        "merged-clusters")
+        others = (others.join(merged.toDF("from", "left"), "from", "left").join(merged.toDF("to", "right"), "to", "left")
+                  .where(F.coalesce("left", "from") != F.coalesce("right", "to")))
+    rest = _verified(_sketched(others.select("a", "b"), info, percent), sets_of, percent)
     links = stored(near.union(rest), "similar-links")
     return links, connected_components(links).withColumnRenamed("node", "item")
 
 
+def _differing_bits(a: str, b: str) -> Column:
+    return sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in SKETCH), F.lit(0))
+
+
 def _overlap_possible(a: str, b: str, percent: int) -> Column:
     """False only if sizes or sketches prove that the two sets share less than ``percent``.
 
@@ -74,9 +89,8 @@ def _overlap_possible(a: str, b: str, percent: int) -> Column:
     summed sizes, and their sketches in no more bits than that.
     """
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
-    differ = sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in SKETCH), F.lit(0))
     return ((100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
-            & ((100 + percent) * differ <= (100 - percent) * (size_a + size_b)))
+            & ((100 + percent) * _differing_bits(a, b) <= (100 - percent) * (size_a + size_b)))
 
 
 def _may_overlap(pairs: DataFrame, info: DataFrame, percent: int) -> DataFrame:
@@ -127,14 +141,18 @@ def _most_frequent(hubs: DataFrame) -> DataFrame:
 
 
 def _across(mixed: DataFrame, info: DataFrame, percent: int) -> DataFrame:
-    """Pairs in different components that share a key and may still overlap."""
+    """Pairs in different components that share a key and may still overlap.
+
+    ``from`` and ``to`` name their components, and ``differ`` counts the bits in which their sketches differ.
+    """
     open_rows = stored(mixed.join(info, "item"), "open-rows")
     x, y = open_rows.where("component != main").alias("x"), open_rows.alias("y")
     pairs = x.join(y, (F.col("x.key") == F.col("y.key"))
                    & (F.col("x.component") != F.col("y.component"))
                    & ((F.col("y.component") == F.col("y.main")) | (F.col("x.item") < F.col("y.item")))
                    & _overlap_possible("x", "y", percent))
-    return pairs.select(F.col("x.item").alias("a"), F.col("y.item").alias("b")).distinct()
+    return pairs.select(F.col("x.item").alias("a"), F.col("y.item").alias("b"), F.col("x.component").alias("from"),
+                        F.col("y.component").alias("to"), _differing_bits("x", "y").alias("differ")).distinct()
 
 
 def _verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
