@@ -24,7 +24,7 @@ def _pointer_path(root: str) -> str:
     return f"{root.rstrip('/')}/{POINTER}"
 
 
-def _if_present(read: Callable[[str], DataFrame], path: str) -> DataFrame | None:
+def read_if_present(read: Callable[[str], DataFrame], path: str) -> DataFrame | None:
     """What ``read`` gives for ``path``, or None if there is no such path yet."""
     try:
         return read(path)
@@ -36,7 +36,7 @@ def _if_present(read: Callable[[str], DataFrame], path: str) -> DataFrame | None
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Path of the table's current version, or None if the table has none yet."""
-    log = _if_present(spark.read.text, _pointer_path(root))
+    log = read_if_present(spark.read.text, _pointer_path(root))
     return None if log is None else log.agg(F.max("value").alias("v")).first()["v"]
 
 
@@ -103,13 +103,13 @@ def append(root: str, rows: DataFrame) -> None:
 
 def append_new(spark: SparkSession, root: str, rows: DataFrame, keys: list[str]) -> None:
     """Append the rows whose ``keys`` the log does not hold, so a repeated delivery adds nothing."""
-    held = _if_present(spark.read.parquet, f"{root.rstrip('/')}/data")
+    held = read_if_present(spark.read.parquet, f"{root.rstrip('/')}/data")
     append(root, rows if held is None else rows.join(held.select(*keys).distinct(), keys, "left_anti"))
 
 
 def _deliveries(spark: SparkSession, root: str) -> dict[str, str]:
     """The folder of each delivery that a log holds, by batch id."""
-    manifest = _if_present(spark.read.parquet, f"{root.rstrip('/')}/_deliveries")
+    manifest = read_if_present(spark.read.parquet, f"{root.rstrip('/')}/_deliveries")
     return {} if manifest is None else {r["batch_id"]: r["path"] for r in
                                         manifest.groupBy("batch_id").agg(F.min("path").alias("path")).collect()}
 
@@ -131,19 +131,3 @@ def read_deliveries(spark: SparkSession, root: str) -> DataFrame | None:
     """All rows of a log, or None if it has none yet."""
     paths = sorted(_deliveries(spark, root).values())
     return spark.read.parquet(*paths) if paths else None
-
-
-def upsert_replace(spark: SparkSession, root: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace the table's rows that share ``keys`` with ``rows`` and insert the rest.
-
-    Returns the table's new current version.
-    """
-    before = current_version(spark, root)
-    if before is None:
-        merged = rows
-    else:
-        existing = spark.read.parquet(before)
-        kept = existing.join(rows.select(*keys).distinct(), keys, "left_anti")
-        merged = kept.unionByName(rows.select(existing.columns))
-    version = _publish(spark, root, merged, before)
-    return spark.read.parquet(version)

@@ -6,11 +6,11 @@ Each micro-batch:
    a malformed date go to a quarantine table instead); rewriting a batch's own folder makes
    a retried batch idempotent;
 2. recomputes the facts of the city-days the batch touched from every stored raw row of
-   those days (latest delivery wins, so repeats and corrections never count twice) and
-   upserts them;
+   those days (latest delivery wins, so repeats and corrections never count twice);
 3. recomputes expected sales and signals for the touched cities from their earliest
    touched date onward, because a changed day moves the baselines of the next 7 rows and
-   the next 4 same-weekday rows, and upserts them.
+   the next 4 same-weekday rows;
+4. stores the six fact tables and the signals in one commit, which rewrites only the weeks it touches.
 
 The streaming checkpoint records which files were consumed; after a stop the query resumes
 from it, and the final tables equal the batch build over all rows.
@@ -18,14 +18,17 @@ from it, and the final tables equal the batch build over all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citypulse.operators import baselines, facts, signals
-from citypulse.sources import tables
-from citypulse.sources.panel import (DEFAULT_CITIES, PANEL_SCHEMA, current_rows, scoped_rows,
-                                     strict_date)
+from citypulse.operators import baselines, calendar, facts, signals
+from citypulse.session import materialize
+from citypulse.sources.buckets import BucketStore, with_replaced
+from citypulse.sources.panel import DEFAULT_CITIES, PANEL_SCHEMA, current_rows, scoped_rows, strict_date
 
 # Raw store rows carry the batch id and the parsed date as partition columns.
 RAW_STORE_SCHEMA = T.StructType(PANEL_SCHEMA.fields + [T.StructField("batch_id", T.LongType()),
@@ -35,15 +38,30 @@ STREAM_SIGNAL_COLUMNS = ["city_id", "dt", "total_sales", "expected_sales", "devi
                          "signal_label", "priority_score"]
 
 
+KEY = ["city_id", "dt"]
+# Tables are stored by week, named by its Monday.
+WEEK = "trunc(dt, 'week')"
+
+
+def _weeks(days: list[dt.date]) -> list[str]:
+    return sorted({str(day - dt.timedelta(days=day.weekday())) for day in days})
+
+
 class SignalStore:
-    """Folders of the raw store, quarantine, facts and signals tables under one root."""
+    """The raw store, quarantine, fact tables and signals table under one root."""
 
-    def __init__(self, root: str):
+    def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
         self.raw = f"{self.root}/raw"
         self.quarantine = f"{self.root}/quarantine"
-        self.facts = f"{self.root}/facts"
-        self.signals = f"{self.root}/signals"
+        self.tables = BucketStore(spark, f"{self.root}/tables")
+
+
+def fact_tables(wide: DataFrame, holidays: DataFrame) -> dict[str, DataFrame]:
+    """The six fact tables of these city-days."""
+    return {"sales": facts.sales_facts(wide), "inventory": facts.inventory_facts(wide), "pricing": facts.pricing_facts(wide),
+            "promotions": facts.promotion_facts(wide), "calendar": calendar.calendar_facts(wide, holidays),
+            "weather": facts.weather_facts(wide)}
 
 
 def _touched(batch: DataFrame, cities) -> DataFrame:
@@ -73,16 +91,21 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: S
            .filter(F.col("day").isin(days))
            .join(F.broadcast(keys.withColumnRenamed("dt", "day")), ["city_id", "day"], "left_semi")
            .drop("day", "batch_id"))
-    fresh = facts.city_day_facts(current_rows(raw, cities), scoped_rows(raw, cities))
-    fact_table = tables.upsert_replace(spark, store.facts, fresh, ["city_id", "dt"])
+    fresh = materialize(facts.city_day_facts(current_rows(raw, cities), scoped_rows(raw, cities)))
     keys.unpersist()
 
-    first_day = min(days)
-    daily = facts.daily_sales(fact_table.filter(F.col("city_id").isin(city_ids)))
-    goals = baselines.expected_sales(daily)
-    sig = (signals.build_signals(goals, holidays, build_version)
-           .filter(F.col("dt") >= F.lit(first_day)))
-    tables.upsert_replace(spark, store.signals, sig, ["city_id", "dt"])
+    first_day, weeks = min(days), _weeks(days)
+    daily = with_replaced(_daily(store), facts.daily_sales(fresh), KEY).where(F.col("city_id").isin(city_ids))
+    later = materialize(signals.build_signals(baselines.expected_sales(daily), holidays, build_version)
+                        .filter(F.col("dt") >= F.lit(first_day)))
+    signal_weeks = _weeks([r["dt"] for r in later.select("dt").distinct().collect()])
+    changes = {name: (rows, weeks) for name, rows in fact_tables(fresh, holidays).items()}
+    store.tables.commit(f"batch-{batch_id}", changes | {"signals": (later, signal_weeks)}, KEY, WEEK)
+
+
+def _daily(store: SignalStore) -> DataFrame | None:
+    sales = store.tables.read("sales")
+    return None if sales is None else facts.daily_sales(sales)
 
 
 def start_signal_stream(spark: SparkSession, landing: str, holidays: DataFrame, store_root: str,
@@ -94,7 +117,7 @@ def start_signal_stream(spark: SparkSession, landing: str, holidays: DataFrame,
     With ``available_now`` the query consumes every file present and stops; otherwise it
     keeps running. Returns the ``StreamingQuery``.
     """
-    store = SignalStore(store_root)
+    store = SignalStore(spark, store_root)
     reader = spark.readStream.schema(PANEL_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -112,5 +135,37 @@ def start_signal_stream(spark: SparkSession, landing: str, holidays: DataFrame,
 
 def read_signals(spark: SparkSession, store_root: str) -> DataFrame:
     """The signals table kept by the stream."""
-    table = tables.read_current(spark, SignalStore(store_root).signals)
-    return table.select(*STREAM_SIGNAL_COLUMNS)
+    return SignalStore(spark, store_root).tables.read("signals").select(*STREAM_SIGNAL_COLUMNS)
+
+
+def read_facts(spark: SparkSession, store_root: str) -> DataFrame:
+    """The six fact tables kept by the stream, side by side."""
+    store = SignalStore(spark, store_root)
+    names = ("sales", "inventory", "pricing", "promotions", "calendar", "weather")
+    return reduce(lambda left, right: left.join(right, KEY), (store.tables.read(name) for name in names))
+
+
+def _differs(kind: T.DataType, a: Column, b: Column) -> Column:
+    """Whether two values differ by more than the order of a sum can explain."""
+    if isinstance(kind, T.DoubleType):
+        return ~F.coalesce(F.abs(a - b) <= 1e-9 * F.greatest(F.lit(1.0), F.abs(a)), a.isNull() & b.isNull())
+    if isinstance(kind, T.ArrayType):
+        return (~F.size(a).eqNullSafe(F.size(b))) | F.coalesce(F.exists(
+            F.arrays_zip(a.alias("a"), b.alias("b")), lambda x: _differs(kind.elementType, x["a"], x["b"])), F.lit(False))
+    return ~a.eqNullSafe(b)
+
+
+def compare_with_batch(spark: SparkSession, store_root: str, wide: DataFrame, holidays: DataFrame) -> DataFrame:
+    """(table_name, differing_rows): each fact table of the stream against the batch facts ``wide``.
+
+    A city-day that only one of the two has counts as differing.
+    """
+    store, found = SignalStore(spark, store_root), []
+    for name, batch in fact_tables(wide, holidays).items():
+        both = store.tables.read(name).withColumn("held", F.lit(True)).alias("a").join(
+            batch.withColumn("held", F.lit(True)).alias("b"), KEY, "full")
+        differs = [_differs(f.dataType, F.col(f"a.{f.name}"), F.col(f"b.{f.name}")) for f in batch.schema if f.name not in KEY]
+        missing = F.col("a.held").isNull() | F.col("b.held").isNull()
+        found.append(both.agg(F.count_if(reduce(Column.__or__, differs, missing)).alias("differing_rows"))
+                     .select(F.lit(name).alias("table_name"), "differing_rows"))
+    return reduce(DataFrame.unionByName, found)
