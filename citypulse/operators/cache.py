@@ -62,7 +62,7 @@ def cached_evidence(requests: DataFrame, cache: DataFrame | None, build_version:
     """Answer ``requests`` (tool_name, params) from ``cache`` where possible.
 
     Returns the answered requests with a ``cache_hit`` flag, and the rows to add to the
-    cache: the computed misses that have a result. A request without one is asked again next time.
+    cache: all computed misses. One without a result is stored too, so it is computed once.
     """
     keyed = (requests.select("tool_name", "params").distinct()
              .withColumn("cache_key", cache_key(F.col("tool_name"), F.col("params"), build_version)))
@@ -78,6 +78,5 @@ def cached_evidence(requests: DataFrame, cache: DataFrame | None, build_version:
                             F.lit(True).alias("cache_hit"))
                 .unionByName(computed.select("cache_key", "tool_name", "params", "result",
                                              F.lit(False).alias("cache_hit"))))
-    new_rows = computed.filter("result IS NOT NULL").select("cache_key", "tool_name", "params",
-                               F.lit(build_version).alias("build_version"), "result")
+    new_rows = computed.select("cache_key", "tool_name", "params", F.lit(build_version).alias("build_version"), "result")
     return answered, new_rows

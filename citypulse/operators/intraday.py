@@ -54,6 +54,22 @@ def daily_shares(hourly: Column, total: Column) -> Column:
         .otherwise(F.array_repeat(F.lit(0.0), HOURS))
 
 
+def largest_moves(shares: Column, baseline: Column, top: int = SHIFT_TOP_HOURS) -> Column:
+    """The ``top`` hours whose share differs most from its baseline, as an array in that order.
+
+    All values are rounded half up to 2 places before ranking; ties go to the earlier hour.
+    """
+    moves = F.transform(shares, lambda share, h: F.struct(
+        h.cast("int").alias("hour"), round_half_up(share, 2).alias("share_pct"),
+        round_half_up(F.get(baseline, h), 2).alias("baseline_pct"),
+        round_half_up(share - F.get(baseline, h), 2).alias("delta_pct")))
+    ranked = F.array_sort(moves, lambda a, b: F.when(
+        F.abs(a["delta_pct"]) > F.abs(b["delta_pct"]), -1)
+        .when(F.abs(a["delta_pct"]) < F.abs(b["delta_pct"]), 1)
+        .otherwise(a["hour"] - b["hour"]))
+    return F.slice(ranked, 1, top)
+
+
 def intraday_shift(facts: DataFrame, lookback: int = SHIFT_LOOKBACK,
                    top: int = SHIFT_TOP_HOURS) -> DataFrame:
     """The ``top`` hours whose share moved most against their mean share on earlier days.
@@ -70,18 +86,7 @@ def intraday_shift(facts: DataFrame, lookback: int = SHIFT_LOOKBACK,
         "city_id", "dt", "sh",
         F.array(*[F.coalesce(F.avg(F.col("sh")[h]).over(frame), F.lit(0.0))
                   for h in range(HOURS)]).alias("bl"))
-    moves = F.transform(
-        F.arrays_zip(F.col("sh"), F.col("bl")),
-        lambda z, h: F.struct(
-            round_half_up(z["sh"] - z["bl"], 2).alias("delta_pct"),
-            h.cast("int").alias("hour"),
-            round_half_up(z["sh"], 2).alias("share_pct"),
-            round_half_up(z["bl"], 2).alias("baseline_pct")))
-    ranked = F.array_sort(moves, lambda a, b: F.when(
-        F.abs(a["delta_pct"]) > F.abs(b["delta_pct"]), -1)
-        .when(F.abs(a["delta_pct"]) < F.abs(b["delta_pct"]), 1)
-        .otherwise(a["hour"] - b["hour"]))
-    return (base.select("city_id", "dt", F.posexplode(F.slice(ranked, 1, top)).alias("pos", "m"))
+    return (base.select("city_id", "dt", F.posexplode(largest_moves(F.col("sh"), F.col("bl"), top)).alias("pos", "m"))
             .select("city_id", "dt", (F.col("pos") + 1).cast("int").alias("rank"),
                     F.col("m.hour").alias("hour"), F.col("m.share_pct").alias("share_pct"),
                     F.col("m.baseline_pct").alias("baseline_pct"),

@@ -67,13 +67,19 @@ def _words(driver: Column) -> Column:
     return _lookup(DRIVER_WORDS, driver)
 
 
+def _measured(findings: Column) -> Column:
+    """The drivers with enough history to tell how far they moved."""
+    return F.filter(findings, lambda f: f["z"].isNotNull())
+
+
 def compose_briefs(findings: DataFrame, gaps: DataFrame, memory: DataFrame) -> DataFrame:
     """The fourteen brief fields for each triggered day.
 
     ``findings`` holds ranked driver findings per day (``ranked_findings``), ``gaps`` the
     typed gaps and ceiling, ``memory`` the prior lessons per day. The best-ranked agreeing
     driver gives the explanation, owner, action and first metric to watch; the other
-    agreeing drivers become alternatives; the gaps become unknowns.
+    agreeing drivers become alternatives; the gaps become unknowns. Confidence is the ceiling that the
+    gaps allow, lowered to what the number of measured drivers supports, and low without an explanation.
     """
     joined = (findings.join(gaps.select("city_id", "dt", "gaps", "ceiling"), ["city_id", "dt"], "left")
               .join(memory, ["city_id", "dt"], "left"))
@@ -113,8 +119,8 @@ def compose_briefs(findings: DataFrame, gaps: DataFrame, memory: DataFrame) -> D
                         F.col("goal_method")))
     brief = F.struct(
         headline.alias("headline"),
-        _calibrated(F.coalesce(F.col("ceiling"), F.lit("low")), F.size(agreeing))
-        .alias("confidence"),
+        F.when(has_top, _calibrated(F.coalesce(F.col("ceiling"), F.lit("low")), F.size(_measured(F.col("findings")))))
+        .otherwise("low").alias("confidence"),
         F.format_string("Daily sales in city %d %s by %s on %s, a %s signal of %s strength.",
                         F.col("city_id"), direction, dev, day, label,
                         F.col("signal_strength")).alias("situation"),
@@ -152,20 +158,20 @@ def domain_figures(columns: list[str]) -> Column:
 
 
 def ledger_items(domains: Column, findings: Column, figures: Column) -> Column:
-    """One observation per examined domain (news is external) with its figures, then one
-    inference per agreeing finding; ids ev_001 upward."""
+    """One observation per examined domain (news is external) with its figures, then one inference
+    per driver whose shift is known, whether it supports the signal or not; ids ev_001 upward."""
     observed = F.transform(domains, lambda d: F.struct(
         d.alias("source"),
         F.concat(F.lit("get_"), d, F.lit("_context")).alias("tool_name"),
         F.when(d == "news", "external").otherwise("observation").alias("evidence_type"),
         F.coalesce(F.concat(d, F.lit(": "), figures[d]),
                    F.concat(F.lit("Stored "), d, F.lit(" results cover the day"))).alias("summary")))
-    inferred = F.transform(F.filter(findings, lambda f: f["agrees"]), lambda f: F.struct(
+    inferred = F.transform(_measured(findings), lambda f: F.struct(
         f["driver"].alias("source"),
         F.lit(None).cast("string").alias("tool_name"),
         F.lit("inference").alias("evidence_type"),
-        F.format_string("%s shift of %.2f standard deviations agrees with the signal",
-                        _words(f["driver"]), f["z"]).alias("summary")))
+        F.format_string("%s shift of %.2f standard deviations %s the signal", _words(f["driver"]), f["z"],
+                        F.when(f["agrees"], "agrees with").otherwise("does not explain")).alias("summary")))
     items = F.concat(observed, inferred)
     return F.transform(items, lambda it, i: F.struct(
         F.format_string("ev_%03d", i + 1).alias("id"), it["source"].alias("source"),

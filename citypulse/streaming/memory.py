@@ -1,20 +1,21 @@
 """Carry each city's most recent lessons across micro-batches.
 
-Lessons arrive as a stream in creation order. For every lesson the stream emits the run ids
-of the city's previous ``limit`` lessons, newest first. The only state is, per city, the
-last ``limit`` (created_at, run_id) pairs, so state stays bounded however long the stream
-runs; ``applyInPandasWithState`` keeps it in the checkpoint, so a restarted query continues
-where it stopped.
+Lessons arrive as a stream in creation order. For every lesson the stream gives the run ids of the
+city's previous ``limit`` lessons, newest first. Between batches it keeps only the last ``limit`` lessons
+of each city. Within a batch a window looks back over a city's lessons row by row, so a first run over
+a long history holds no more of them in memory than any other.
+
+Each batch writes its rows and the lessons it leaves behind to folders named by its number and reads
+what earlier batches left. A batch that is repeated after a stop therefore rewrites only itself.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+
+from citypulse.operators.history import top_k
+from citypulse.sources.tables import read_if_present
 
 MEMORY_LIMIT = 5
 LESSON_STREAM_SCHEMA = ("run_id string, city_id bigint, dt date, memory_type string, topic string, "
@@ -22,34 +23,29 @@ LESSON_STREAM_SCHEMA = ("run_id string, city_id bigint, dt date, memory_type str
                         "memory_json struct<lessons:array<string>,version:int>, "
                         "influence_score double")
 OUTPUT_SCHEMA = "run_id string, city_id bigint, prior_lessons array<string>"
-STATE_SCHEMA = "recent string"
-
-
-def carry_memory(limit: int = MEMORY_LIMIT):
-    """The per-city state function: emits prior lessons and keeps the last ``limit``."""
-    def step(key, frames, state):
-        (city_id,) = key
-        recent = json.loads(state.get[0]) if state.exists else []
-        batch = pd.concat(list(frames), ignore_index=True)
-        batch = batch.assign(at=batch["created_at"].astype("int64")).sort_values(["at", "run_id"])
-        out_runs, out_prior = [], []
-        for at, run_id in zip(batch["at"].tolist(), batch["run_id"].tolist()):
-            out_runs.append(run_id)
-            out_prior.append([r for _, r in reversed(recent[-limit:])])
-            recent.append([at, run_id])
-            recent = recent[-limit:]
-        state.update((json.dumps(recent),))
-        yield pd.DataFrame({"run_id": out_runs, "city_id": [city_id] * len(out_runs),
-                            "prior_lessons": out_prior})
-    return step
-
-
-def memory_updates(lessons: DataFrame, limit: int = MEMORY_LIMIT) -> DataFrame:
-    """Streaming DataFrame of (run_id, city_id, prior_lessons), one row per arriving lesson."""
-    return (lessons.select("run_id", "city_id", F.col("created_at").cast("timestamp"))
-            .groupBy("city_id")
-            .applyInPandasWithState(carry_memory(limit), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+CARRIED_SCHEMA = "city_id bigint, created_at timestamp, run_id string"
+
+
+def with_prior_lessons(lessons: DataFrame, carried: DataFrame, limit: int = MEMORY_LIMIT) -> DataFrame:
+    """(run_id, city_id, prior_lessons) of each lesson; ``carried`` holds earlier lessons of the cities."""
+    columns = ["city_id", "created_at", "run_id"]
+    rows = carried.select(*columns, F.lit(False).alias("new")).unionByName(lessons.select(*columns, F.lit(True).alias("new")))
+    before = Window.partitionBy("city_id").orderBy("created_at", "run_id").rowsBetween(-limit, -1)
+    return (rows.withColumn("prior_lessons", F.reverse(F.collect_list("run_id").over(before))).where("new")
+            .select("run_id", "city_id", "prior_lessons"))
+
+
+def process_batch(spark: SparkSession, lessons: DataFrame, batch_id: int, out_root: str, limit: int = MEMORY_LIMIT) -> None:
+    """Write one micro-batch's lessons with their prior ones, and the newest lessons of every city."""
+    root = out_root.rstrip("/")
+    states = read_if_present(spark.read.schema(f"{CARRIED_SCHEMA}, batch_id bigint").parquet, f"{root}/carried")
+    last = None if states is None else states.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    carried = (spark.createDataFrame([], CARRIED_SCHEMA) if last is None
+               else states.where(F.col("batch_id") == last).drop("batch_id"))
+    with_prior_lessons(lessons, carried, limit).write.mode("overwrite").parquet(f"{root}/lessons/batch_id={batch_id}")
+    newest = top_k(carried.unionByName(lessons.select(*carried.columns)), ["city_id"],
+                   [F.desc("created_at"), F.desc("run_id")], limit).drop("rank")
+    newest.write.mode("overwrite").parquet(f"{root}/carried/batch_id={batch_id}")
 
 
 def start_memory_stream(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
@@ -60,13 +56,11 @@ def start_memory_stream(spark: SparkSession, landing: str, out_root: str, checkp
     reader = spark.readStream.schema(LESSON_STREAM_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    updates = memory_updates(reader.parquet(landing), limit)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/batch_id={batch_id}")
+        process_batch(spark, batch, batch_id, out_root, limit)
 
-    writer = (updates.writeStream.outputMode("append").foreachBatch(each)
-              .option("checkpointLocation", checkpoint))
+    writer = reader.parquet(landing).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
@@ -74,4 +68,4 @@ def start_memory_stream(spark: SparkSession, landing: str, out_root: str, checkp
 
 def read_memory(spark: SparkSession, out_root: str) -> DataFrame:
     """All rows the memory stream has written."""
-    return spark.read.schema(OUTPUT_SCHEMA + ", batch_id bigint").parquet(out_root).drop("batch_id")
+    return spark.read.schema(OUTPUT_SCHEMA + ", batch_id bigint").parquet(f"{out_root.rstrip('/')}/lessons").drop("batch_id")

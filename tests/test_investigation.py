@@ -92,8 +92,8 @@ def test_cache_computes_only_misses(spark, sf_small):
     every = {(r["tool_name"], r["params"]) for r in spark_rows(calls)}
     assert {(r["tool_name"], r["params"]) for r in answered} == every
     for r in answered:
-        known = (r["tool_name"], r["params"]) in first and r["result"] is not None
-        assert r["cache_hit"] == known
+        assert r["cache_hit"] == ((r["tool_name"], r["params"]) in first)  # answers without a result are stored too
+    assert any(r["cache_hit"] and r["result"] is None for r in answered)
 
 
 def test_every_tool_answers_from_its_own_operator(spark, sf_small):
