@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citypulse.llm.storage import sent_if_small
+from citypulse.llm.storage import sent_if_small, stored
 
 WINDOW_WORDS = 10
 GAPS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
@@ -60,10 +60,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
     words = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"),
                              normal_words(F.col("text")).alias("words"))
-    found = _search(words, windows)
     if blocks > 1:
+        # each block is searched for in the same words, so texts are split only once
+        words = stored(words, "document-words")
         found = reduce(DataFrame.union, (_search(words, windows.where(F.pmod(F.xxhash64("anchor"), F.lit(blocks)) == k))
                                          for k in range(blocks)))
+    else:
+        found = _search(words, windows)
     per_doc = found.groupBy("doc").agg(F.first("n_words").alias("n_words"), F.collect_set("span").alias("spans"), F.collect_set("items").alias("items"))
     inside = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1)))
     return per_doc.select(
