@@ -211,7 +211,7 @@ def repeated_passages(documents: DataFrame, percent: int = PERCENT, min_words: i
     shared = stored(shared_keys(keyed), "shared-bands")
     sets = _sets(documents, paragraphs, shared.select("item").distinct())
     _, groups = cluster(shared, sets.select("item", "size", *SKETCH, F.lit(None).cast("binary").alias("wide")),
-                        lambda items: sets.join(items, "item").select("item", "members"), percent, closest_first=True)
+                        lambda items: sets.join(items, "item").select("item", "members"), percent, families=True)
     # Most paragraphs occur once; only the others are joined to their places.
     found = (paragraphs.groupBy("item").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
              .join(groups, "item", "left").where("low < high OR component IS NOT NULL")

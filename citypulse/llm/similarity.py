@@ -9,6 +9,7 @@ pairs of a large group:
    each group of near copies, in linear time.
 2. Members outside a group's main cluster are compared with one more member of it. This too is
    linear, and links some of those that were only too far from the hub.
+   For short texts, which form families of their own, each is also compared with a few cousins.
 3. What is left are pairs in different clusters that share a key. Only members outside a
    group's main cluster are paired with the rest, and the join itself drops pairs whose size
    or parity sketch rules the overlap out.
@@ -17,6 +18,7 @@ pairs of a large group:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -44,14 +46,14 @@ def shared_keys(keyed: DataFrame) -> DataFrame:
 
 
 def cluster(shared: DataFrame, info: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
-            percent: int = PERCENT, closest_first: bool = False) -> tuple[DataFrame, DataFrame]:
+            percent: int = PERCENT, families: bool = False) -> tuple[DataFrame, DataFrame]:
     """Links between items that share a key and ``percent`` of their union, and components.
 
     ``shared`` is what `shared_keys` gives; ``info`` has size, parity sketch and, for large sets,
     ``wide``, a longer sketch, per item;
     ``sets_of`` takes a table of items and returns (item, members), the sorted set as bytes.
-    ``closest_first`` suits items of which many in different clusters are alike: it first compares one pair
-    of each two clusters, the closest by sketch, and then only pairs whose clusters that has not joined.
+    ``families`` suits short texts, where many copies are closer to each other than to the hub of their
+    group: these are first compared with a few items that agree with them in half of the sketch.
     Returns (a, b) links that span each cluster, and (item, component) for linked items.
     """
     shared = stored(shared, "shared-keys")
@@ -63,17 +65,11 @@ def cluster(shared: DataFrame, info: DataFrame, sets_of: Callable[[DataFrame], D
     near = _verified(_sketched(stars, info, percent), sets_of, percent)
     bridges = _may_overlap(_to_main(_mixed(shared, connected_components(near))), info, percent)
     near = stored(near.union(_verified(_sketched(bridges, info, percent), sets_of, percent)), "similar-links")
+    if families:
+        cousins = _may_overlap(_to_cousins(_mixed(shared, connected_components(near)), info), info, percent)
+        near = stored(near.union(_verified(_sketched(cousins, info, percent), sets_of, percent)), "similar-links")
     others = _across(_mixed(shared, connected_components(near)), info.drop("wide"), percent)
-    if closest_first:
-        others = stored(others, "pairs-across")
-        closest = others.groupBy("from", "to").agg(F.min(F.struct("differ", "a", "b")).alias("pair")).select("pair.a", "pair.b")
-        joined = _verified(closest, sets_of, percent)
-        near = near.union(joined)
-        merged = stored(connected_components(others.join(joined, ["a", "b"]).select(F.col("from").alias("a"), F.col("to").alias("b"))),
-                        "merged-clusters")
-        others = (others.join(merged.toDF("from", "left"), "from", "left").join(merged.toDF("to", "right"), "to", "left")
-                  .where(F.coalesce("left", "from") != F.coalesce("right", "to")))
-    rest = _verified(_sketched(others.select("a", "b"), info, percent), sets_of, percent)
+    rest = _verified(_sketched(others, info, percent), sets_of, percent)
     links = stored(near.union(rest), "similar-links")
     return links, connected_components(links).withColumnRenamed("node", "item")
 
@@ -115,16 +111,16 @@ def _sketched(pairs: DataFrame, info: DataFrame, percent: int) -> DataFrame:
 
 
 def _mixed(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """(key, item, component, main) rows of the keys that several components share.
+    """(key, item, component, parts, main) rows of the keys that several components share.
 
-    ``main`` is the component with the most items under the key.
+    ``parts`` counts these components and ``main`` is the one with the most items under the key.
     """
     rows = (shared.select("key", "item").join(found.withColumnRenamed("node", "item"), "item", "left")
             .select("key", "item", F.coalesce("component", "item").alias("component")))
     parts = rows.groupBy("key", "component").count()
     mixed = (parts.groupBy("key").agg(F.count("*").alias("parts"),
                                       F.max_by("component", F.struct("count", "component")).alias("main"))
-             .where("parts > 1").select("key", "main"))
+             .where("parts > 1"))
     return stored(rows.join(mixed, "key"), "mixed-keys")
 
 
@@ -134,6 +130,22 @@ def _to_main(mixed: DataFrame) -> DataFrame:
     return _most_frequent(mixed.where("component != main").join(ends, "key").select("item", "hub"))
 
 
+def _to_cousins(mixed: DataFrame, info: DataFrame) -> DataFrame:
+    """Pairs of each item with items of its size in other components that equal it in half of the sketch.
+
+    Similar short sets differ in a few bits only, so some two quarters of their sketches are equal. Under each
+    key, the smallest item with this size and these two quarters stands for all that have them: a family gives
+    at most six pairs an item and key, one for each choice of two quarters, not the square of its size.
+    """
+    step = len(SKETCH) // 4
+    quarters = [SKETCH[k:k + step] for k in range(0, len(SKETCH), step)]
+    halves = F.array(*(F.xxhash64("key", "size", F.lit(k), *x, *y) for k, (x, y) in enumerate(combinations(quarters, 2))))
+    rows = (mixed.where("parts > 2").join(info, "item").select("item", "component", F.explode(halves).alias("half")))
+    first = rows.groupBy("half").agg(F.min(F.struct("item", "component")).alias("first"))
+    return (rows.join(first, "half").where("component != first.component")
+            .select(F.col("item").alias("a"), F.col("first.item").alias("b")).distinct())
+
+
 def _most_frequent(hubs: DataFrame) -> DataFrame:
     """One (a, b) pair per item: the item and the hub it occurs with most often."""
     return (hubs.groupBy("item", "hub").count().groupBy("item")
@@ -141,18 +153,14 @@ def _most_frequent(hubs: DataFrame) -> DataFrame:
 
 
 def _across(mixed: DataFrame, info: DataFrame, percent: int) -> DataFrame:
-    """Pairs in different components that share a key and may still overlap.
-
-    ``from`` and ``to`` name their components, and ``differ`` counts the bits in which their sketches differ.
-    """
-    open_rows = stored(mixed.join(info, "item"), "open-rows")
+    """Pairs in different components that share a key and may still overlap."""
+    open_rows = stored(mixed.drop("parts").join(info, "item"), "open-rows")
     x, y = open_rows.where("component != main").alias("x"), open_rows.alias("y")
     pairs = x.join(y, (F.col("x.key") == F.col("y.key"))
                    & (F.col("x.component") != F.col("y.component"))
                    & ((F.col("y.component") == F.col("y.main")) | (F.col("x.item") < F.col("y.item")))
                    & _overlap_possible("x", "y", percent))
-    return pairs.select(F.col("x.item").alias("a"), F.col("y.item").alias("b"), F.col("x.component").alias("from"),
-                        F.col("y.component").alias("to"), _differing_bits("x", "y").alias("differ")).distinct()
+    return pairs.select(F.col("x.item").alias("a"), F.col("y.item").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
