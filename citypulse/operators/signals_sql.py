@@ -276,3 +276,53 @@ SELECT city_id, dt, row_number() OVER (PARTITION BY city_id ORDER BY dt) AS posi
        deviation_pct
 FROM signals WHERE signal_label IN ('drop', 'lift')
 """
+
+# The panel as it stood a day after each date, rebuilt in full for every date.
+RESTATED_SIGNALS_SQL = "WITH" + SIGNALS_CTE + """,
+versions AS (
+  SELECT city_id, store_id, product_id, CAST(try_strptime(dt, '%Y-%m-%d') AS DATE) AS dt, ingested_at,
+         CASE WHEN lower(CAST(sale_amount AS VARCHAR)) = 'nan' THEN NULL ELSE sale_amount END AS sale_amount
+  FROM store_panel
+  WHERE city_id BETWEEN 0 AND 17 AND regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+),
+seen AS (
+  SELECT c.day, v.* FROM (SELECT DISTINCT dt AS day FROM versions) c
+  JOIN versions v ON v.dt <= c.day AND CAST(v.ingested_at AS DATE) <= c.day + 1
+  QUALIFY row_number() OVER (PARTITION BY c.day, store_id, product_id, v.dt ORDER BY ingested_at DESC) = 1
+),
+series AS (SELECT day, city_id, dt, sum(sale_amount) AS total_sales FROM seen GROUP BY ALL),
+history AS (
+  SELECT *, count(total_sales) OVER recent AS rn, avg(total_sales) OVER recent AS ra,
+         count(total_sales) OVER same AS sn, avg(total_sales) OVER same AS sa
+  FROM series
+  WINDOW recent AS (PARTITION BY day, city_id ORDER BY dt ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING),
+         same AS (PARTITION BY day, city_id, isodow(dt) ORDER BY dt ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)
+),
+firsts AS (
+  SELECT city_id, dt, total_sales, CASE WHEN sn >= 3 THEN sa WHEN rn >= 3 THEN ra END AS goal
+  FROM history WHERE dt = day
+),
+labels AS (
+  SELECT city_id, dt, total_sales AS first_sales,
+         CASE WHEN goal IS NULL THEN 'insufficient_history'
+              WHEN goal > 0 AND (total_sales - goal) / goal * 100 <= -10 THEN 'drop'
+              WHEN goal > 0 AND (total_sales - goal) / goal * 100 >= 25 THEN 'lift' ELSE 'neutral' END AS first_label
+  FROM firsts
+)
+SELECT s.city_id, s.dt, first_sales, s.total_sales AS current_sales, first_label, s.signal_label AS current_label,
+       first_label IS DISTINCT FROM s.signal_label AS restated
+FROM signals s LEFT JOIN labels l ON l.city_id = s.city_id AND l.dt = s.dt
+"""
+
+STOCKOUT_IMPACT_SQL = "WITH" + CURRENT_PANEL_CTE + """,
+rated AS (
+  SELECT r.city_id, r.dt, r.stock_hour6_22_cnt / 16 AS share,
+         (SELECT avg(e.sale_amount) FROM current_rows e
+          WHERE e.store_id = r.store_id AND e.product_id = r.product_id AND e.dt < r.dt AND e.stock_hour6_22_cnt = 0) AS velocity
+  FROM current_rows r
+)
+SELECT city_id, dt, count(velocity) AS rated_rows, avg(share) FILTER (WHERE velocity IS NOT NULL) AS stockout_share,
+       CASE WHEN sum(velocity) > 0 THEN sum(velocity * share) / sum(velocity) END AS weighted_stockout_share,
+       coalesce(sum(velocity * share), 0) AS sales_at_risk
+FROM rated GROUP BY city_id, dt
+"""

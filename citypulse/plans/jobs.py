@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.operators import baselines, calendar, facts, signals
-from citypulse.sources.panel import current_rows, read_panel, scoped_rows, table_path
+from citypulse.operators import baselines, calendar, facts, restatements, signals, stockouts
+from citypulse.sources.panel import current_rows, load_current_panel, read_panel, scoped_rows, table_path
 from citypulse.session import job_folder, materialize
 from citypulse.sources import tables
 from citypulse.sources.records import read_table
@@ -151,6 +151,12 @@ def city_timeline(spark, base):
     return signals.city_timeline(signal_table(spark, base))
 
 
+def restated_signals(spark, base):
+    """Sales and label of each city-day as first known, beside the current ones."""
+    panel = read_panel(spark, table_path(base, "store_panel"))
+    return restatements.restated_signals(materialize(restatements.sales_by_validity(scoped_rows(panel))))
+
+
 # ---- context lookups ---------------------------------------------------------------------
 
 def inventory_context(spark, base):
@@ -163,6 +169,11 @@ def pricing_context(spark, base):
     return context.pricing_context(city_day_facts(spark, base))
 
 
+def stockout_impact(spark, base):
+    """Stockouts of each city-day, weighted by how fast the missing products sell."""
+    return stockouts.stockout_impact(load_current_panel(spark, base))
+
+
 def promotions_context(spark, base):
     from citypulse.operators import context
     return context.promotions_context(city_day_facts(spark, base))

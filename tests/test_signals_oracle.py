@@ -26,6 +26,8 @@ CASES = [
     (jobs.signal_evidence, q.SIGNAL_EVIDENCE_SQL, ["city_id", "dt"]),
     (jobs.city_timeline, q.CITY_TIMELINE_SQL, ["city_id", "dt"]),
     (jobs.forecast_signals, q.FORECAST_SIGNALS_SQL, ["city_id", "dt"]),
+    (jobs.restated_signals, q.RESTATED_SIGNALS_SQL, ["city_id", "dt"]),
+    (jobs.stockout_impact, q.STOCKOUT_IMPACT_SQL, ["city_id", "dt"]),
 ]
 
 
