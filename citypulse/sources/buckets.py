@@ -9,7 +9,9 @@ their owner removes them; `BucketStore.unused_folders` lists them.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +37,17 @@ class BucketStore:
     def _log(self) -> DataFrame | None:
         return read_if_present(self.spark.read.schema(LOG_SCHEMA).parquet, f"{self.root}/_commits")
 
+    def _all_folders(self) -> dict[str, dict[str, str]]:
+        """The folder of each bucket, by table."""
+        log, found = self._log(), {}
+        if log is not None:
+            for r in log.groupBy("table", "bucket").agg(F.max_by("path", "number").alias("path")).collect():
+                found.setdefault(r["table"], {})[r["bucket"]] = r["path"]
+        return found
+
     def _folders(self, table: str) -> dict[str, str]:
         """The folder of each of a table's buckets."""
-        log = self._log()
-        return {} if log is None else {r["bucket"]: r["path"] for r in log.where(F.col("table") == table)
-                                       .groupBy("bucket").agg(F.max_by("path", "number").alias("path")).collect()}
+        return self._all_folders().get(table, {})
 
     def _read(self, folders: list[str]) -> DataFrame | None:
         return self.spark.read.parquet(*sorted(folders)) if folders else None
@@ -53,18 +61,24 @@ class BucketStore:
 
         ``changes`` gives each table's rows and the buckets they fall in, as the SQL expression ``bucket``
         names them. A commit whose ``tag`` the log holds already changes nothing, so it can be repeated.
+        The tables are written at the same time, since each is a small job.
         """
         log = self._log()
         if log is not None and not log.where(F.col("tag") == tag).isEmpty():
             return
         number = 1 if log is None else log.agg(F.max("number")).first()[0] + 1
-        entries = []
-        for table, (rows, buckets) in changes.items():
-            folders, path = self._folders(table), f"{self.root}/{table}/{number:08d}-{uuid.uuid4().hex[:8]}"
+        held_in = self._all_folders()
+
+        def write(table: str, rows: DataFrame, buckets: list[str]) -> list[tuple]:
+            folders, path = held_in.get(table, {}), f"{self.root}/{table}/{number:08d}-{uuid.uuid4().hex[:8]}"
             held = self._read([folders[b] for b in buckets if b in folders])
             (with_replaced(held, rows, keys).withColumn(BUCKET, F.expr(bucket).cast("string"))
              .repartition(BUCKET).write.partitionBy(BUCKET).parquet(path))
-            entries += [(tag, number, table, b, f"{path}/{BUCKET}={b}") for b in buckets]
+            return [(tag, number, table, b, f"{path}/{BUCKET}={b}") for b in buckets]
+
+        with ThreadPoolExecutor(max(1, len(changes))) as pool:
+            jobs = [pool.submit(inheritable_thread_target(self.spark)(write), table, *change) for table, change in changes.items()]
+            entries = [entry for job in jobs for entry in job.result()]
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
     def unused_folders(self) -> list[str]:

@@ -64,23 +64,18 @@ def fact_tables(wide: DataFrame, holidays: DataFrame) -> dict[str, DataFrame]:
             "weather": facts.weather_facts(wide)}
 
 
-def _touched(batch: DataFrame, cities) -> DataFrame:
-    return (batch.select("city_id", strict_date(F.col("dt")).alias("day"))
-            .filter(F.col("day").isNotNull() & F.col("city_id").isin(list(cities)))
-            .distinct())
-
-
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: SignalStore,
                   holidays: DataFrame, build_version: str, cities=DEFAULT_CITIES) -> None:
     """Fold one micro-batch of raw panel rows into the facts and signals tables."""
     parsed = batch.withColumn("__day", strict_date(F.col("dt")))
     (parsed.filter(F.col("__day").isNull()).drop("__day")
      .write.mode("overwrite").parquet(f"{store.quarantine}/batch_id={batch_id}"))
-    good = parsed.filter(F.col("__day").isNotNull())
-    (good.withColumnRenamed("__day", "day")
-     .write.mode("overwrite").partitionBy("day").parquet(f"{store.raw}/batch_id={batch_id}"))
+    # Gathered by day, so that a batch adds few files to each day however many tasks read it.
+    good = parsed.filter(F.col("__day").isNotNull()).withColumnRenamed("__day", "day").hint("rebalance", F.col("day"))
+    good.write.mode("overwrite").partitionBy("day").parquet(f"{store.raw}/batch_id={batch_id}")
 
-    keys = _touched(batch, cities).withColumnRenamed("day", "dt").cache()
+    written = spark.read.schema(RAW_STORE_SCHEMA).parquet(f"{store.raw}/batch_id={batch_id}")
+    keys = (written.where(F.col("city_id").isin(list(cities))).select("city_id", F.col("day").alias("dt")).distinct().cache())
     # The touched dates and cities are bounded by the calendar and the city list.
     days = sorted(r["dt"] for r in keys.select("dt").distinct().collect())
     if not days:
