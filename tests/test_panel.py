@@ -25,3 +25,10 @@ def test_stock_status_is_unchanged_by_deduplication(spark):
 def test_stock_flags_are_sorted_as_bytes(spark, sf_small):
     scanned = plan_text(jobs.expand_hours(spark, sf_small), "simple").split("WindowGroupLimit")[-1]
     assert "as array<tinyint>" in scanned
+
+
+def test_context_stores_no_hourly_arrays(spark, sf_small, monkeypatch):
+    kept = []
+    monkeypatch.setattr(jobs, "materialize", lambda df: kept.append(df.columns) or df)
+    jobs.calendar_weather_context(spark, sf_small)
+    assert kept and not [c for c in kept[0] if c.startswith("hourly")]
