@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from citypulse.plans import jobs
+import pytest
+
+from citypulse.plans import intraday_jobs, jobs
 from citypulse.sources.panel import PANEL_SCHEMA, current_rows
 from tests.test_plans import plan_text
 
@@ -22,8 +24,9 @@ def test_stock_status_is_unchanged_by_deduplication(spark):
     assert {r["product_id"]: r["hours_stock_status"] for r in found.collect()} == dict(enumerate(STATUSES))
 
 
-def test_stock_flags_are_sorted_as_bytes(spark, sf_small):
-    scanned = plan_text(jobs.expand_hours(spark, sf_small), "simple").split("WindowGroupLimit")[-1]
+@pytest.mark.parametrize("job", [jobs.expand_hours, intraday_jobs.intraday_profile], ids=lambda j: j.__name__)
+def test_stock_flags_are_sorted_as_bytes(spark, sf_small, job):
+    scanned = plan_text(job(spark, sf_small), "simple").split("WindowGroupLimit")[-1]
     assert "as array<tinyint>" in scanned
 
 
