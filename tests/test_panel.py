@@ -24,7 +24,8 @@ def test_stock_status_is_unchanged_by_deduplication(spark):
     assert {r["product_id"]: r["hours_stock_status"] for r in found.collect()} == dict(enumerate(STATUSES))
 
 
-@pytest.mark.parametrize("job", [jobs.expand_hours, intraday_jobs.intraday_profile], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [jobs.expand_hours, intraday_jobs.intraday_profile,
+                                 intraday_jobs.intraday_zscores], ids=lambda j: j.__name__)
 def test_stock_flags_are_sorted_as_bytes(spark, sf_small, job):
     scanned = plan_text(job(spark, sf_small), "simple").split("WindowGroupLimit")[-1]
     assert "as array<tinyint>" in scanned
