@@ -2,9 +2,9 @@
 
 Each micro-batch:
 
-1. writes its raw rows, keyed by batch id, into a raw store partitioned by date (rows with
-   a malformed date go to a quarantine table instead); rewriting a batch's own folder makes
-   a retried batch idempotent;
+1. writes its raw rows, keyed by batch id, into a raw store partitioned by date, in one pass over
+   the landed files; rows with a malformed date have no date there, count nowhere and are copied to a
+   quarantine table. Rewriting a batch's own folders makes a retried batch idempotent;
 2. recomputes the facts of the city-days the batch touched from every stored raw row of
    those days (latest delivery wins, so repeats and corrections never count twice);
 3. recomputes expected sales and signals for the touched cities from their earliest
@@ -67,25 +67,26 @@ def fact_tables(wide: DataFrame, holidays: DataFrame) -> dict[str, DataFrame]:
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: SignalStore,
                   holidays: DataFrame, build_version: str, cities=DEFAULT_CITIES) -> None:
     """Fold one micro-batch of raw panel rows into the facts and signals tables."""
-    parsed = batch.withColumn("__day", strict_date(F.col("dt")))
-    (parsed.filter(F.col("__day").isNull()).drop("__day")
-     .write.mode("overwrite").parquet(f"{store.quarantine}/batch_id={batch_id}"))
     # Gathered by day, so that a batch adds few files to each day however many tasks read it.
-    good = parsed.filter(F.col("__day").isNotNull()).withColumnRenamed("__day", "day").hint("rebalance", F.col("day"))
-    good.write.mode("overwrite").partitionBy("day").parquet(f"{store.raw}/batch_id={batch_id}")
-
+    (batch.withColumn("day", strict_date(F.col("dt"))).hint("rebalance", F.col("day"))
+     .write.mode("overwrite").partitionBy("day").parquet(f"{store.raw}/batch_id={batch_id}"))
     written = spark.read.schema(RAW_STORE_SCHEMA).parquet(f"{store.raw}/batch_id={batch_id}")
-    keys = (written.where(F.col("city_id").isin(list(cities))).select("city_id", F.col("day").alias("dt")).distinct().cache())
-    # The touched dates and cities are bounded by the calendar and the city list.
-    days = sorted(r["dt"] for r in keys.select("dt").distinct().collect())
-    if not days:
+    (written.where(F.col("day").isNull()).select(*PANEL_SCHEMA.names)
+     .write.mode("overwrite").parquet(f"{store.quarantine}/batch_id={batch_id}"))
+
+    keys = (written.where(F.col("day").isNotNull() & F.col("city_id").isin(list(cities)))
+            .select("city_id", F.col("day").alias("dt")).distinct().cache())
+    # The touched city-days are bounded by the calendar and the city list.
+    touched = keys.collect()
+    if not touched:
         keys.unpersist()
         return
-    city_ids = sorted(r["city_id"] for r in keys.select("city_id").distinct().collect())
+    days = sorted({r["dt"] for r in touched})
+    city_ids = sorted({r["city_id"] for r in touched})
     raw = (spark.read.schema(RAW_STORE_SCHEMA).parquet(store.raw)
            .filter(F.col("day").isin(days))
            .join(F.broadcast(keys.withColumnRenamed("dt", "day")), ["city_id", "day"], "left_semi")
-           .drop("day", "batch_id"))
+           .withColumn("dt", F.col("day")).drop("day", "batch_id"))
     fresh = materialize(facts.city_day_facts(current_rows(raw, cities), scoped_rows(raw, cities)))
     keys.unpersist()
 
