@@ -108,12 +108,14 @@ def _sets(documents: DataFrame, paragraphs: DataFrame, items: DataFrame) -> Data
                 found += [p["item"] for p in places]
                 sets += [shingle_set(words[p["start"]:p["end"]]) for p in places]
             sketches = np.array([parity_sketch(s) for s in sets], np.int64).reshape(-1, len(SKETCH)).T
+            second = np.array([parity_sketch(mix(s), 1) for s in sets], np.int64).ravel()
             yield pa.record_batch([pa.array(found, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                                   *(pa.array(c) for c in sketches), pa.array([s.tobytes() for s in sets], pa.binary())],
-                                  ["item", "size", *SKETCH, "members"])
+                                   *(pa.array(c) for c in sketches), pa.array(second),
+                                   pa.array([s.tobytes() for s in sets], pa.binary())],
+                                  ["item", "size", *SKETCH, "second", "members"])
 
     return stored(texts.join(wanted, ["doc_id", "version"]).select("text", "places")
-                  .mapInArrow(read, f"{INFO_SCHEMA}, members binary").dropDuplicates(["item"]), "paragraph-sets")
+                  .mapInArrow(read, f"{INFO_SCHEMA}, second long, members binary").dropDuplicates(["item"]), "paragraph-sets")
 
 
 def _surroundings(documents: DataFrame, places: DataFrame) -> DataFrame:
@@ -210,7 +212,7 @@ def repeated_passages(documents: DataFrame, percent: int = PERCENT, min_words: i
         "item", F.explode(F.array(*(f"band{k}" for k in range(bands)))).alias("key"))
     shared = stored(shared_keys(keyed), "shared-bands")
     sets = _sets(documents, paragraphs, shared.select("item").distinct())
-    _, groups = cluster(shared, sets.select("item", "size", *SKETCH, F.lit(None).cast("binary").alias("wide")),
+    _, groups = cluster(shared, sets.select("item", "size", *SKETCH, "second", F.lit(None).cast("binary").alias("wide")),
                         lambda items: sets.join(items, "item").select("item", "members"), percent, families=True)
     # Most paragraphs occur once; only the others are joined to their places.
     found = (paragraphs.groupBy("item").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))

@@ -12,7 +12,8 @@ pairs of a large group:
    For short texts, which form families of their own, each is also compared with a few cousins.
 3. What is left are pairs in different clusters that share a key. Only members outside a
    group's main cluster are paired with the rest, and the join itself drops pairs whose size
-   or parity sketch rules the overlap out.
+   or parity sketch rules the overlap out. Under a key that many items share, short sets meet
+   only where part of their sketches is equal, so a common phrase does not pair all its texts.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from citypulse.llm.storage import stored
 PERCENT = 80
 SKETCH = [f"s{k}" for k in range(SKETCH_LONGS)]
 INFO_SCHEMA = "item long, size long, " + ", ".join(f"{c} long" for c in SKETCH)
+# Keys with at most this many items pair all of them.
+FEW = 50
 
 
 def shared_keys(keyed: DataFrame) -> DataFrame:
@@ -50,7 +53,8 @@ def cluster(shared: DataFrame, info: DataFrame, sets_of: Callable[[DataFrame], D
     """Links between items that share a key and ``percent`` of their union, and components.
 
     ``shared`` is what `shared_keys` gives; ``info`` has size, parity sketch and, for large sets,
-    ``wide``, a longer sketch, per item;
+    ``wide``, a longer sketch, per item; if it has ``second``, a sketch of one long by other bits of the hashes,
+    this too is compared before pairs in different clusters are counted;
     ``sets_of`` takes a table of items and returns (item, members), the sorted set as bytes.
     ``families`` suits short texts, where many copies are closer to each other than to the hub of their
     group: these are first compared with a few items that agree with them in half of the sketch.
@@ -68,7 +72,7 @@ def cluster(shared: DataFrame, info: DataFrame, sets_of: Callable[[DataFrame], D
     if families:
         cousins = _may_overlap(_to_cousins(_mixed(shared, connected_components(near)), info), info, percent)
         near = stored(near.union(_verified(_sketched(cousins, info, percent), sets_of, percent)), "similar-links")
-    others = _across(_mixed(shared, connected_components(near)), info.drop("wide"), percent)
+    others = across(_mixed(shared, connected_components(near)), info.drop("wide"), percent)
     rest = _verified(_sketched(others, info, percent), sets_of, percent)
     links = stored(near.union(rest), "similar-links")
     return links, connected_components(links).withColumnRenamed("node", "item")
@@ -111,14 +115,14 @@ def _sketched(pairs: DataFrame, info: DataFrame, percent: int) -> DataFrame:
 
 
 def _mixed(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """(key, item, component, parts, main) rows of the keys that several components share.
+    """(key, item, component, parts, items, main) rows of the keys that several components share.
 
-    ``parts`` counts these components and ``main`` is the one with the most items under the key.
+    ``parts`` counts these components, ``items`` the key's items, and ``main`` is the component with the most of them.
     """
     rows = (shared.select("key", "item").join(found.withColumnRenamed("node", "item"), "item", "left")
             .select("key", "item", F.coalesce("component", "item").alias("component")))
     parts = rows.groupBy("key", "component").count()
-    mixed = (parts.groupBy("key").agg(F.count("*").alias("parts"),
+    mixed = (parts.groupBy("key").agg(F.count("*").alias("parts"), F.sum("count").alias("items"),
                                       F.max_by("component", F.struct("count", "component")).alias("main"))
              .where("parts > 1"))
     return stored(rows.join(mixed, "key"), "mixed-keys")
@@ -152,14 +156,42 @@ def _most_frequent(hubs: DataFrame) -> DataFrame:
             .agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")).toDF("a", "b"))
 
 
-def _across(mixed: DataFrame, info: DataFrame, percent: int) -> DataFrame:
+def cells(rows: DataFrame, percent: int) -> DataFrame:
+    """The rows with the cells in which they meet others: similar sets under one key share a cell.
+
+    Similar sets differ in at most D bits of their sketches, so of D + 1 parts of these one at least is equal.
+    D follows from the larger size; a set takes part with the ``level`` D + 1 of every size that a similar larger one
+    can have, and ``own`` is that of its own size. Sets too large for their sketch, and keys with few items, have one
+    cell for each key.
+    """
+    whole = len(SKETCH) + 1
+
+    def level(size: Column) -> Column:
+        parts = F.floor(2 * (100 - percent) * size / (100 + percent) + 1e-9) + 1
+        return F.when(F.col("items") <= FEW, whole).otherwise(F.least(parts, F.lit(whole))).cast("int")
+
+    found = F.when(F.col("level") == whole, F.array(F.xxhash64("key")))
+    for parts in range(1, whole):
+        split = [[c for k, c in enumerate(SKETCH) if k * parts // len(SKETCH) == part] for part in range(parts)]
+        found = found.when(F.col("level") == parts,
+                           F.array(*(F.xxhash64("key", F.lit(parts), F.lit(k), *longs) for k, longs in enumerate(split))))
+    size = F.col("size")
+    return (rows.withColumn("own", level(size)).withColumn("level", F.explode(F.sequence("own", level(100 * size / percent))))
+            .withColumn("cell", F.explode(found)).drop("items"))
+
+
+def across(mixed: DataFrame, info: DataFrame, percent: int) -> DataFrame:
     """Pairs in different components that share a key and may still overlap."""
-    open_rows = stored(mixed.drop("parts").join(info, "item"), "open-rows")
+    open_rows = cells(stored(mixed.drop("parts").join(info, "item"), "open-rows"), percent)
     x, y = open_rows.where("component != main").alias("x"), open_rows.alias("y")
-    pairs = x.join(y, (F.col("x.key") == F.col("y.key"))
+    possible = _overlap_possible("x", "y", percent)
+    if "second" in info.columns:
+        possible &= ((100 + percent) * F.bit_count(F.col("x.second").bitwiseXOR(F.col("y.second")))
+                     <= (100 - percent) * (F.col("x.size") + F.col("y.size")))
+    pairs = x.join(y, (F.col("x.cell") == F.col("y.cell")) & (F.col("x.key") == F.col("y.key"))
+                   & (F.col("x.level") == F.greatest("x.own", "y.own"))
                    & (F.col("x.component") != F.col("y.component"))
-                   & ((F.col("y.component") == F.col("y.main")) | (F.col("x.item") < F.col("y.item")))
-                   & _overlap_possible("x", "y", percent))
+                   & ((F.col("y.component") == F.col("y.main")) | (F.col("x.item") < F.col("y.item"))) & possible)
     return pairs.select(F.col("x.item").alias("a"), F.col("y.item").alias("b")).distinct()
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from citypulse.llm import line_chunks, parity_join, passages
+from citypulse.llm import line_chunks, parity_join, passages, similarity
 from citypulse.llm.components import connected_components
-from citypulse.llm.hashing import jaccard_at_least
+from citypulse.llm.hashing import jaccard_at_least, parity_sketch
 from tests.llm.conftest import prose
 
 
@@ -29,6 +29,26 @@ def test_similar_sets_share_a_key():
     assert similar > 500
 
 
+def test_a_common_phrase_does_not_pair_all_its_texts(spark):
+    import numpy as np
+    rng = np.random.default_rng(3)
+    draw = lambda n: rng.integers(0, 2**63, n, dtype=np.uint64)
+    sets = []
+    for size in rng.integers(2, 45, 300):
+        base = np.append(draw(size - 1), np.uint64(77))
+        sets += [base, np.append(base[rng.random(size) > 0.05], draw(rng.integers(0, 2)))]
+    sets = [np.unique(s) for s in sets if len(s)]
+    rows = [(1, k, k, 0, len(sets), -1, len(s), *parity_sketch(s).tolist()) for k, s in enumerate(sets)]
+    table = spark.createDataFrame(rows, "key long, item long, component long, parts long, items long, main long, size long, "
+                                  + ", ".join(f"{c} long" for c in similarity.SKETCH))
+    info = table.select("item", "size", *similarity.SKETCH)
+    found = {tuple(sorted(r)) for r in similarity.across(table.select("key", "item", "component", "parts", "items", "main"), info, 80).collect()}
+    similar = {(a, b) for b in range(len(sets)) for a in range(b) if jaccard_at_least(sets[a], sets[b], 80)}
+    assert len(similar) > 100 and similar <= found
+    met = similarity.cells(table, 80).where("size <= 35").groupBy("cell").count().selectExpr("sum(count * count)").first()[0]
+    assert met < len(sets) ** 2 / 5
+
+
 def test_near_copies_match_all_pairs(spark, odd_documents):
     rows = odd_documents.select("doc_id", "text").collect()
 
